@@ -117,7 +117,8 @@ def to_power(df: DataFrame, scales: DataFrame, price: str = "twa", rarity: str =
     # The scale table has one row per prior rarity, so a whole-table window is tiny.
     mythic = F.max(F.when(F.col("rarity") == "mythic", F.col("scale"))).over(Window.partitionBy())
     factors = scales.select(F.col("rarity").alias("_fr"), (mythic / F.col("scale")).alias("_f"))
-    small, _ = broadcast_if_small(factors)
+    # One row per prior rarity by construction, so the broadcast needs no count.
+    small = F.broadcast(factors)
     out = df.join(small, df[rarity] == small["_fr"], "left")
     f = F.coalesce(F.col("_f"), F.lit(1.0))
     return (

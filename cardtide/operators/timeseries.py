@@ -34,8 +34,14 @@ def tick_segments(ticks: DataFrame, key: list[str] = KEY, bucket_ms: int = DAY_B
     ``(key, bucket)``.
     """
     bucket = F.floor(F.col("ts_ms") / F.lit(bucket_ms)).cast("bigint")
+    # Non-NULL keys stated up front keep both uses of the partitioned ticks identical,
+    # so Spark reuses one shuffle for the in-bucket window and the bucket summaries.
+    not_null = F.lit(True)
+    for c in key:
+        not_null = not_null & F.col(c).isNotNull()
     pts = (
         ticks.select(*key, "ts_ms", "price")
+        .where(not_null)
         .withColumn("_bucket", bucket)
         .repartition(*key, "_bucket")
         .dropDuplicates([*key, "_bucket", "ts_ms", "price"])
