@@ -18,6 +18,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
     "escape": '"',
+    # Missing values are written as \N so that empty text survives the round trip.
+    "nullValue": "\\N",
 }
 
 
