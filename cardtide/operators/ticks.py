@@ -67,9 +67,15 @@ def validate_ticks(raw: DataFrame) -> DataFrame:
     tagged = tagged.withColumn("_top", F.max(F.when(valid, F.col("price"))).over(w))
     conflict = valid & (F.col("price") < F.col("_top"))
     base_reason = F.when(F.col("_first").isNotNull(), F.col("_first")).when(conflict, "conflict").otherwise("ok")
-    # One copy of each distinct row keeps its base reason; the other copies are repeats.
-    keep = tagged.select(*cols, base_reason.alias("reason"), F.lit(1).cast("bigint").alias("n"))
-    repeats = tagged.where(F.col("_copies") > 1).select(
-        *cols, F.lit("repeat").alias("reason"), (F.col("_copies") - 1).alias("n")
+    # Bad rows keep their reason for every copy; of k identical valid rows one keeps
+    # its reason (ok or conflict) and the other k - 1 are repeats.
+    bad = F.col("_first").isNotNull()
+    keep = tagged.select(
+        *cols,
+        base_reason.alias("reason"),
+        F.when(bad, F.col("_copies")).otherwise(F.lit(1)).cast("bigint").alias("n"),
+    )
+    repeats = tagged.where(~bad & (F.col("_copies") > 1)).select(
+        *cols, F.lit("repeat").alias("reason"), (F.col("_copies") - 1).cast("bigint").alias("n")
     )
     return keep.unionByName(repeats)
