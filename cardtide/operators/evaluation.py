@@ -71,10 +71,11 @@ def priors_frame(spark: SparkSession, priors: dict[str, float] = RARITY_PRIORS)
 
 def baseline_mean(train: DataFrame, test: DataFrame, priors: dict[str, float] = RARITY_PRIORS) -> DataFrame:
     """Predict the training mean of the rarity; an unseen rarity gets its prior (NULL without one)."""
-    means = train.groupBy("rarity").agg(F.avg("y").alias("_m"))
+    means, _ = broadcast_if_small(train.groupBy("rarity").agg(F.avg("y").alias("_m")))
+    # One row per prior rarity, a bound fixed by construction.
     pri = F.broadcast(priors_frame(test.sparkSession, priors))
     return (
-        test.join(F.broadcast(means), "rarity", "left")
+        test.join(means, "rarity", "left")
         .join(pri, "rarity", "left")
         .withColumn("y_pred", F.coalesce("_m", "prior"))
         .drop("_m", "prior")
@@ -83,9 +84,9 @@ def baseline_mean(train: DataFrame, test: DataFrame, priors: dict[str, float] =
 
 def baseline_log_mean(train: DataFrame, test: DataFrame) -> DataFrame:
     """Geometric mean per rarity (e when unseen), floored at 0.1 and rounded to tenths, halves to even."""
-    means = train.groupBy("rarity").agg(F.exp(F.avg(F.log("y"))).alias("_g"))
+    means, _ = broadcast_if_small(train.groupBy("rarity").agg(F.exp(F.avg(F.log("y"))).alias("_g")))
     g = F.coalesce(F.col("_g"), F.lit(math.e))
-    return test.join(F.broadcast(means), "rarity", "left").withColumn(
+    return test.join(means, "rarity", "left").withColumn(
         "y_pred", round_tenths_half_even(F.greatest(g, F.lit(0.1)))
     ).drop("_g")
 
@@ -151,6 +152,7 @@ def cross_validate_baseline(labelled: DataFrame, k: int = 5, seed: int = 42, pri
     other = per.join(tot, "rarity").select(
         "fold", "rarity", F.try_divide(F.col("ts") - F.col("s"), (F.col("tc") - F.col("c")).cast("double")).alias("_m")
     )
+    # One row per prior rarity, a bound fixed by construction.
     pri = F.broadcast(priors_frame(labelled.sparkSession, priors))
     pred = (
         rows.join(other, ["fold", "rarity"], "left")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cardtide.operators import evaluation as ev
 from cardtide.operators import models as ml
 from cardtide.operators.features import card_feature_table
+from cardtide.operators.joins import broadcast_if_small
 from cardtide.operators.market import bounded_values
 from cardtide.operators.ticks import clean_ticks
 from cardtide.plans.market import masked_prices, seasonal_twa_frame
@@ -83,7 +84,8 @@ def temporal_holdout(spark: SparkSession, tables_dir: str, holdout_set: str | No
     h_date = sets.where(F.col("setname") == F.lit(holdout_set)).select("released_at").first()
     if h_date is None or h_date[0] is None:
         raise ValueError(f"set {holdout_set!r} has no release date")
-    rows = twa.join(F.broadcast(sets.where(F.col("released_at").isNotNull())), "setname", "inner")
+    dated, _ = broadcast_if_small(sets.where(F.col("released_at").isNotNull()))
+    rows = twa.join(dated, "setname", "inner")
     role = F.when((F.col("setname") == F.lit(holdout_set)) & (F.col("season") == F.lit(season + 1)), "test").when(
         (F.col("released_at") < F.lit(h_date[0])) & (F.col("season") <= F.lit(season)), "train"
     )
@@ -269,7 +271,8 @@ def model_comparison(spark: SparkSession, tables_dir: str, k: int = 5, seed: int
             return (name, fold, None, "".join(traceback.format_exception_only(type(exc), exc)).strip())
 
     tasks = [(m, f) for m in models for f in range(1, k + 1)]
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    # Fits on small folds are bound by job scheduling, so several run side by side.
+    with ThreadPoolExecutor(max_workers=8) as pool:
         results = list(pool.map(run, tasks))
     rows.unpersist()
     return spark.createDataFrame(results, "model string, fold int, rmsle double, error string")
@@ -326,10 +329,12 @@ def market_normalized_gbt(
 
     legal = legal_set_keys(t.season_sets)
     first_legal = legal.groupBy("set_key").agg(F.min("season").alias("first")).where(F.col("first") == F.lit(c + 1))
-    new_cards = catalog.withColumn("set_key", fold_name("setname")).join(F.broadcast(first_legal), "set_key", "left_semi")
+    first_small, _ = broadcast_if_small(first_legal)
+    new_cards = catalog.withColumn("set_key", fold_name("setname")).join(first_small, "set_key", "left_semi")
     scored = ml.predict(model, new_cards.join(feats, "id", "inner"), spec, ["id", "cardname", "setname", "rarity"])
     mythic = scales.where(F.col("rarity") == "mythic").first()
     m_scale = float(mythic["scale"]) if mythic else 1.0
+    # One scale per prior rarity, a bound fixed by construction.
     priced = scored.join(F.broadcast(scales), "rarity", "left").select(
         "id",
         "cardname",

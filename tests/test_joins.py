@@ -10,12 +10,6 @@ from cardtide.operators.ticks import clean_ticks
 from cardtide.sources.tables import Tables
 
 
-def _both(spark, d, build):
-    small = build(joins.BROADCAST_ROW_LIMIT)
-    large = build(0)
-    return small, large
-
-
 def test_bucketed_interval_join_matches_broadcast(spark, sf001):
     t = Tables(spark, sf001)
     ticks = clean_ticks(t.price_ticks)
