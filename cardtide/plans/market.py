@@ -441,3 +441,63 @@ def price_corrector(spark: SparkSession, tables_dir: str, version: int = 2) -> D
 PRICE_CORRECTOR_SQL = f"""WITH {clean_ticks_cte(2)},
 x AS (SELECT cardname, setname, rarity, max({{'t': ts_ms, 'p': price}}).p AS price FROM ticks GROUP BY ALL)
 SELECT cardname, setname, rarity, price, round_even(greatest(price, 0.1) * 10, 0) / 10 AS corrected FROM x"""
+
+
+def season_returns(spark: SparkSession, tables_dir: str, version: int = 2) -> DataFrame:
+    """Season-over-season change of each card's time-weighted price.
+
+    For every card and season with a price, the previous season in which the card
+    had a price, that price, and the relative change.  The window runs over one
+    row per card and season, so a card's partition is bounded by the calendar.
+    """
+    from pyspark.sql import Window
+
+    twa = seasonal_twa_frame(spark, tables_dir, version).where(F.col("twa").isNotNull())
+    w = Window.partitionBy(*KEY).orderBy("season")
+    prev = F.lag("twa").over(w)
+    return twa.select(
+        *KEY,
+        "season",
+        "twa",
+        F.lag("season").over(w).alias("prev_season"),
+        prev.alias("prev_twa"),
+        F.try_divide(F.col("twa") - prev, prev).alias("change"),
+    )
+
+
+SEASON_RETURNS_SQL = f"""WITH {TWA_CTE},
+p AS (
+  SELECT cardname, setname, rarity, season, twa,
+    lag(season) OVER w AS prev_season, lag(twa) OVER w AS prev_twa
+  FROM twa WHERE twa IS NOT NULL
+  WINDOW w AS (PARTITION BY cardname, setname, rarity ORDER BY season)
+)
+SELECT *, CASE WHEN prev_twa = 0 THEN NULL ELSE (twa - prev_twa) / prev_twa END AS change FROM p"""
+
+
+def rotation_effect(spark: SparkSession, tables_dir: str, version: int = 2) -> DataFrame:
+    """How prices move when a set rotates out: per rarity and season of leaving, the mean change.
+
+    A set leaves in season s when it is legal in s - 1 and not in s.  For each of
+    its cards with prices in both seasons, the relative change from s - 1 to s is
+    averaged per rarity and season.
+    """
+    masked = masked_prices(spark, tables_dir, version).where(F.col("twa").isNotNull())
+    before = masked.where(F.col("legal")).select(
+        *KEY, (F.col("season") + 1).alias("season"), F.col("twa").alias("before")
+    )
+    after = masked.where(~F.col("legal")).select(*KEY, "season", F.col("twa").alias("after"))
+    pairs = before.join(after, [*KEY, "season"], "inner").where(F.col("before") != 0)
+    return pairs.groupBy("rarity", "season").agg(
+        F.count(F.lit(1)).cast("bigint").alias("cards"),
+        F.avg((F.col("after") - F.col("before")) / F.col("before")).alias("mean_change"),
+    )
+
+
+ROTATION_EFFECT_SQL = f"""WITH {TWA_CTE},
+{LEGAL_CTE},
+{MASKED_CTE},
+b AS (SELECT cardname, setname, rarity, season + 1 AS season, twa AS before FROM masked WHERE legal AND twa IS NOT NULL),
+a AS (SELECT cardname, setname, rarity, season, twa AS after FROM masked WHERE NOT legal AND twa IS NOT NULL)
+SELECT rarity, season, count(*) AS cards, avg((after - before) / before) AS mean_change
+FROM b JOIN a USING (cardname, setname, rarity, season) WHERE before <> 0 GROUP BY rarity, season"""
