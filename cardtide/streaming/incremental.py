@@ -70,18 +70,23 @@ def maintain(
     checkpoint: str,
     buckets: int = BUCKETS,
     result_bucket_cols: list[str] | None = None,
+    reduce_batch: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Run ``stream`` to the end of its input, keeping ``result`` equal to ``recompute(all rows)``.
 
     ``recompute`` must be a per-key computation over rows whose keys hash to the
     same bucket (it receives every stored row of the touched buckets); its output
     is bucketed by ``result_bucket_cols`` (default ``bucket_cols``), which must
-    hash like the input key.
+    hash like the input key.  When the result can be merged from partial results
+    (``recompute(a + b) == recompute(reduce(a) + reduce(b))``), ``reduce_batch``
+    shrinks each batch before it is stored, so the store holds partial results
+    instead of raw rows.
     """
     out_cols = result_bucket_cols or bucket_cols
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn("bucket", key_bucket(bucket_cols, buckets)).cache()
+        reduced = reduce_batch(batch) if reduce_batch is not None else batch
+        keyed = reduced.withColumn("bucket", key_bucket(bucket_cols, buckets)).cache()
         try:
             touched = bounded_values(keyed, "bucket", buckets)
             if not touched:

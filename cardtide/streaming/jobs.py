@@ -42,7 +42,12 @@ def streaming_latest_prices(
     base = _state_dir(spark, "stream-latest", state_dir)
     src = stream if stream is not None else table_stream(spark, tables_dir, "price_ticks", PRICE_TICKS)
     ticks = clean_ticks(src, version)
-    maintain(spark, ticks, KEY, f"{base}/store", f"{base}/result", ts.latest_prices, f"{base}/checkpoint")
+    # Latest prices merge: the latest of per-batch latest prices is the latest overall,
+    # so the store keeps one row per card and price at each batch's latest time.
+    maintain(
+        spark, ticks, KEY, f"{base}/store", f"{base}/result", ts.latest_prices, f"{base}/checkpoint",
+        reduce_batch=ts.latest_prices,
+    )
     return read_result(spark, f"{base}/result").select(*KEY, "ts_ms", "price")
 
 
