@@ -55,15 +55,25 @@ def validate_ticks(raw: DataFrame) -> DataFrame:
     row repeats.
     """
     cols = ["cardname", "setname", "timestamp", "price", "rarity", "version"]
-    ts = epoch_ms_from_text("timestamp")
-    grouped = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    bad_ts = ts.isNull()
+    slot = ["cardname", "setname", "rarity", "version", "_slot"]
+    # One shuffle by (card, version, time) serves both the collapse of identical rows
+    # and the conflict window; a hot card is spread over its many times (rows whose
+    # time does not parse are spread by their raw text).
+    ts_ms = epoch_ms_from_text("timestamp")
+    grouped = (
+        raw.withColumn("_ts_ms", ts_ms)
+        .withColumn("_slot", F.coalesce(ts_ms.cast("string"), F.concat(F.lit("raw:"), F.col("timestamp"))))
+        .repartition(*slot)
+        .groupBy(*cols, "_ts_ms", "_slot")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+    )
+    bad_ts = F.col("_ts_ms").isNull()
     bad_price = ~valid_price("price") | (F.col("price") <= 0)
     first_reason = F.when(bad_ts, "bad_timestamp").when(bad_price, "bad_price")
-    tagged = grouped.withColumn("_ts_ms", ts).withColumn("_first", first_reason)
+    tagged = grouped.withColumn("_first", first_reason)
     # Highest valid price per card, version and time; a valid row below it conflicts.
     valid = F.col("_first").isNull()
-    w = Window.partitionBy("cardname", "setname", "rarity", "version", "_ts_ms")
+    w = Window.partitionBy(*slot)
     tagged = tagged.withColumn("_top", F.max(F.when(valid, F.col("price"))).over(w))
     conflict = valid & (F.col("price") < F.col("_top"))
     base_reason = F.when(F.col("_first").isNotNull(), F.col("_first")).when(conflict, "conflict").otherwise("ok")
