@@ -13,7 +13,7 @@ def _cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Tables(spark, tables_dir).cards
 
 
-# Per-id base features restated in SQL; each reference query selects from it.
+# Per-id base features restated in SQL; each SQL restatement selects from it.
 FEATURE_BASE_CTE = r"""c AS (SELECT DISTINCT ON (id) * FROM cards),
 f AS (
   SELECT c.*,

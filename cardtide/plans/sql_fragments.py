@@ -1,6 +1,6 @@
-"""Shared SQL fragments of the reference queries (DuckDB dialect).
+"""Shared SQL fragments of the SQL restatements (DuckDB dialect).
 
-The reference queries restate each job's result in plain SQL over the landed
+The SQL restatements give each job's result in plain SQL over the landed
 tables (registered as views under their table names); tests compare the Spark
 jobs with them.  They are written in the direct, point-by-point form, not in
 the segment form the Spark jobs use, so that the two stay independent.
