@@ -1,4 +1,4 @@
-"""pyspark.ml stages for feature state learned at fit time.
+"""pyspark.ml stages: feature state learned at fit time, and the price score.
 
 ``CategoryIndicators`` learns the levels of category columns on a training batch
 and turns any later batch into ``<column>_<level>`` indicator columns with the
@@ -14,8 +14,9 @@ import json
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
+from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasInputCols
+from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasPredictionCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,3 +71,26 @@ class CategoryIndicatorsModel(Model, _IndicatorParams, DefaultParamsReadable, De
                 else:
                     cols[indicator_name(c, v)] = F.lit(-1)
         return dataset.withColumns(cols) if cols else dataset
+
+
+class RmsleEvaluator(Evaluator, HasPredictionCol, HasLabelCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Root mean squared log error, ``sqrt(mean((ln(p + 1) - ln(y + 1))^2))``; smaller is better.
+
+    Rows without a prediction are not scored.  Usable wherever MLlib takes an
+    evaluator, for example ``CrossValidator``.
+    """
+
+    @keyword_only
+    def __init__(self, *, predictionCol: str = "prediction", labelCol: str = "label") -> None:
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _evaluate(self, dataset: DataFrame) -> float:
+        p, y = self.getPredictionCol(), self.getLabelCol()
+        row = dataset.where(F.col(p).isNotNull()).agg(
+            F.sqrt(F.avg(F.pow(F.log1p(F.col(p)) - F.log1p(F.col(y)), 2))).alias("r")
+        ).first()
+        return float("nan") if row is None or row["r"] is None else float(row["r"])
+
+    def isLargerBetter(self) -> bool:
+        return False

@@ -18,3 +18,14 @@ def test_levels_are_frozen_and_persisted(spark):
     model.save(path)
     again = CategoryIndicatorsModel.load(path)
     assert again.levels() == {"layout": ["x"], "kind": ["a", "b"]}
+
+
+def test_rmsle_evaluator(spark):
+    import math
+
+    from cardtide.operators.stages import RmsleEvaluator
+
+    df = spark.createDataFrame([(math.e - 1, 0.0), (0.0, 0.0), (None, 5.0)], "prediction double, label double")
+    ev = RmsleEvaluator()
+    assert abs(ev.evaluate(df) - math.sqrt(0.5)) < 1e-9
+    assert not ev.isLargerBetter()
