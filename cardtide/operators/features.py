@@ -168,12 +168,14 @@ def align_columns(train: DataFrame, score: DataFrame) -> DataFrame:
     return long.select("id", "column", "level", F.when(seen, F.col("flag")).otherwise(F.lit(-1)).alias("value"))
 
 
-def card_feature_table(cards: DataFrame) -> DataFrame:
+def card_feature_table(cards: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """All per-card features of one catalog, one row per id, ready for a model.
 
     Learned levels (categories, modifiers) become map columns so the table keeps
-    a fixed schema whatever the catalog holds.
+    a fixed schema whatever the catalog holds.  ``keep`` names further input
+    columns (a label, say) that are passed through after ``id``.
     """
+    keep = [c for c in keep if c != "id"]
     base = one_per_id(cards)
     cr = fc.creature_columns()
     loy = fc.loyalty_columns()
@@ -183,6 +185,7 @@ def card_feature_table(cards: DataFrame) -> DataFrame:
     tsc = fc.type_set_columns()
     frame = base.select(
         "id",
+        *[F.col(c).alias(f"_keep_{i}") for i, c in enumerate(keep)],
         "cmc",
         "rarity",
         "layout",
@@ -224,6 +227,7 @@ def card_feature_table(cards: DataFrame) -> DataFrame:
     )
     return frame.select(
         "id",
+        *[F.col(f"_keep_{i}").alias(c) for i, c in enumerate(keep)],
         "cmc",
         "reprint_int",
         "power_n",

@@ -10,6 +10,11 @@ partitioned by ``(key, time bucket)`` and ordered inside each bucket, and only
 the first tick of every non-empty bucket is passed between neighbouring buckets
 (a per-key window over one small row per bucket).  Aggregates are partial
 (map-side) before they shuffle.
+
+Buckets are an hour wide by default.  The largest in-bucket sort is then one
+hour of the hottest card (a day-wide bucket would be 24 times larger), while
+the per-key window sees at most one row per hour of the series' time span; for
+sparse series both levels hold about one row per tick either way.
 """
 
 from __future__ import annotations
@@ -21,12 +26,12 @@ from cardtide.functions.prices import utc_instant, utc_month_start
 from cardtide.operators.joins import interval_join
 from cardtide.operators.ticks import KEY, TICK_COLUMNS
 
-DAY_BUCKET_MS = 86_400_000
+HOUR_BUCKET_MS = 3_600_000
 # Weights of the time-weighted mean are whole multiples of this many milliseconds.
 WEIGHT_QUANTUM_MS = 86_400
 
 
-def tick_segments(ticks: DataFrame, key: list[str] = KEY, bucket_ms: int = DAY_BUCKET_MS) -> DataFrame:
+def tick_segments(ticks: DataFrame, key: list[str] = KEY, bucket_ms: int = HOUR_BUCKET_MS) -> DataFrame:
     """Each distinct tick with the next tick of its series: ``next_ts_ms, next_price``.
 
     Ticks of a series are ordered by ``(ts_ms, price)``; the last tick gets NULLs.
