@@ -9,7 +9,7 @@ exact text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardtide.functions.prices import epoch_ms_from_text, valid_price
@@ -50,42 +50,35 @@ def validate_ticks(raw: DataFrame) -> DataFrame:
     time has a higher price), else ``ok``.  Returns the six original columns, the
     reason and ``n``, the number of rows with that reason, per distinct row.
 
-    Identical rows are first collapsed to one row with a multiplicity, which bounds
-    every later group by the number of distinct rows of a time, not by how often a
-    row repeats.
+    Skew.  Identical rows are collapsed to one row with a multiplicity by a
+    partial (map-side) aggregation, so even a group of copies holding a large
+    share of all rows leaves each task as one row.  The highest valid price per
+    card, version and time is a second partial aggregation, joined back to the
+    valid rows only; a time holding many distinct rows is then a skewed join
+    partition, which adaptive execution splits, not a window partition that one
+    task must hold.
     """
     cols = ["cardname", "setname", "timestamp", "price", "rarity", "version"]
-    slot = ["cardname", "setname", "rarity", "version", "_slot"]
-    # One shuffle by (card, version, time) serves both the collapse of identical rows
-    # and the conflict window; a hot card is spread over its many times (rows whose
-    # time does not parse are spread by their raw text).
-    ts_ms = epoch_ms_from_text("timestamp")
-    grouped = (
-        raw.withColumn("_ts_ms", ts_ms)
-        .withColumn("_slot", F.coalesce(ts_ms.cast("string"), F.concat(F.lit("raw:"), F.col("timestamp"))))
-        .repartition(*slot)
-        .groupBy(*cols, "_ts_ms", "_slot")
-        .agg(F.count(F.lit(1)).alias("_copies"))
+    slot = ["cardname", "setname", "rarity", "version", "_ts_ms"]
+    grouped = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).withColumn(
+        "_ts_ms", epoch_ms_from_text("timestamp")
     )
     bad_ts = F.col("_ts_ms").isNull()
     bad_price = ~valid_price("price") | (F.col("price") <= 0)
     first_reason = F.when(bad_ts, "bad_timestamp").when(bad_price, "bad_price")
     tagged = grouped.withColumn("_first", first_reason)
-    # Highest valid price per card, version and time; a valid row below it conflicts.
-    valid = F.col("_first").isNull()
-    w = Window.partitionBy(*slot)
-    tagged = tagged.withColumn("_top", F.max(F.when(valid, F.col("price"))).over(w))
-    conflict = valid & (F.col("price") < F.col("_top"))
-    base_reason = F.when(F.col("_first").isNotNull(), F.col("_first")).when(conflict, "conflict").otherwise("ok")
-    # Bad rows keep their reason for every copy; of k identical valid rows one keeps
-    # its reason (ok or conflict) and the other k - 1 are repeats.
-    bad = F.col("_first").isNotNull()
-    keep = tagged.select(
-        *cols,
-        base_reason.alias("reason"),
-        F.when(bad, F.col("_copies")).otherwise(F.lit(1)).cast("bigint").alias("n"),
-    )
-    repeats = tagged.where(~bad & (F.col("_copies") > 1)).select(
+    valid_rows = tagged.where(F.col("_first").isNull())
+    top = valid_rows.groupBy(*slot).agg(F.max("price").alias("_top"))
+    checked = valid_rows.join(top, slot, "inner")
+    conflict = F.col("price") < F.col("_top")
+    # Of k identical valid rows one keeps its reason (ok or conflict) and the other
+    # k - 1 are repeats; bad rows keep their reason for every copy.
+    valid_reason = F.when(conflict, "conflict").otherwise("ok")
+    kept_valid = checked.select(*cols, valid_reason.alias("reason"), F.lit(1).cast("bigint").alias("n"))
+    repeats = checked.where(F.col("_copies") > 1).select(
         *cols, F.lit("repeat").alias("reason"), (F.col("_copies") - 1).cast("bigint").alias("n")
     )
-    return keep.unionByName(repeats)
+    bad = tagged.where(F.col("_first").isNotNull()).select(
+        *cols, F.col("_first").alias("reason"), F.col("_copies").cast("bigint").alias("n")
+    )
+    return kept_valid.unionByName(repeats).unionByName(bad)
