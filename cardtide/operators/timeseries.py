@@ -35,8 +35,9 @@ def tick_segments(ticks: DataFrame, key: list[str] = KEY, bucket_ms: int = HOUR_
     """Each distinct tick with the next tick of its series: ``next_ts_ms, next_price``.
 
     Ticks of a series are ordered by ``(ts_ms, price)``; the last tick gets NULLs.
-    Repeated ticks are removed in the same shuffle that partitions the series by
-    ``(key, bucket)``.
+    Repeated ticks are removed first, by a partial (map-side) aggregation, so a
+    group of copies leaves every task as one row before the series is
+    partitioned by ``(key, bucket)``.
     """
     bucket = F.floor(F.col("ts_ms") / F.lit(bucket_ms)).cast("bigint")
     # Non-NULL keys stated up front keep both uses of the partitioned ticks identical,
@@ -47,9 +48,9 @@ def tick_segments(ticks: DataFrame, key: list[str] = KEY, bucket_ms: int = HOUR_
     pts = (
         ticks.select(*key, "ts_ms", "price")
         .where(not_null)
+        .dropDuplicates([*key, "ts_ms", "price"])
         .withColumn("_bucket", bucket)
         .repartition(*key, "_bucket")
-        .dropDuplicates([*key, "_bucket", "ts_ms", "price"])
     )
     in_bucket = Window.partitionBy(*key, "_bucket").orderBy("ts_ms", "price")
     pts = pts.withColumn("_nts", F.lead("ts_ms").over(in_bucket)).withColumn("_np", F.lead("price").over(in_bucket))
