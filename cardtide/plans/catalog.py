@@ -21,10 +21,13 @@ CATALOG_FILTER_SQL = "lang = 'en' AND legalities['vintage'] IS NOT NULL AND lega
 
 
 def build_card_catalog(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land the catalog: playable English printings, one row per id, written as a Parquet table."""
+    """Land the catalog: playable English printings, one row per id, written as a Parquet table.
+
+    The table is written to ``<out_dir>/catalog``, which must not exist yet.
+    """
     landed = cat.landed_catalog(Tables(spark, tables_dir).cards)
     path = f"{(out_dir or work_dir(spark, 'catalog')).rstrip('/')}/catalog"
-    landed.write.mode("overwrite").parquet(path)
+    landed.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -5,7 +5,8 @@ Plain Parquet has no MERGE, so the table is a sequence of committed snapshots
 snapshot, combines it with the new fetches, keeps the latest fetch per URL and
 writes the next snapshot.  A snapshot counts only once Spark has committed it
 (its ``_SUCCESS`` marker exists), so a merge that stopped half way is ignored
-and simply redone; merging the same fetches again yields the same rows.
+and simply redone under a new number; no folder is ever overwritten or
+removed, and merging the same fetches again yields the same rows.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def committed_snapshots(spark: SparkSession, table: str) -> list[int]:
-    """Numbers of the committed snapshots of a table, ascending."""
+def snapshot_numbers(spark: SparkSession, table: str, committed_only: bool = True) -> list[int]:
+    """Numbers of the table's snapshot folders (only committed ones by default), ascending."""
     root, fs = _fs(spark, table)
     if not fs.exists(root):
         return []
@@ -33,11 +34,16 @@ def committed_snapshots(spark: SparkSession, table: str) -> list[int]:
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(PREFIX):
             marker, _ = _fs(spark, f"{table}/{name}/_SUCCESS")
-            if fs.exists(marker):
+            if not committed_only or fs.exists(marker):
                 out.append(int(name[len(PREFIX):]))
     return sorted(out)
 
 
+def committed_snapshots(spark: SparkSession, table: str) -> list[int]:
+    """Numbers of the committed snapshots of a table, ascending."""
+    return snapshot_numbers(spark, table, committed_only=True)
+
+
 def read_latest(spark: SparkSession, table: str) -> DataFrame | None:
     snaps = committed_snapshots(spark, table)
     if not snaps:
@@ -47,12 +53,14 @@ def read_latest(spark: SparkSession, table: str) -> DataFrame | None:
 
 def merge_latest(spark: SparkSession, table: str, fetches: DataFrame) -> int:
     """Merge page fetches into the table; returns the number of the snapshot written."""
-    snaps = committed_snapshots(spark, table)
     current = read_latest(spark, table)
     batch = fetches.select("url", "page_id", "fetched_at", "html")
     combined = batch if current is None else current.select(*batch.columns).unionByName(batch)
     # A fetch already merged arrives again on a rerun; one copy of each fetch is kept.
     combined = combined.dropDuplicates(["url", "page_id"])
-    nxt = (snaps[-1] + 1) if snaps else 1
-    latest_pages(combined).write.mode("overwrite").parquet(f"{table}/{PREFIX}{nxt:06d}")
+    # The next number follows every folder present, committed or not, so a folder
+    # left by a stopped merge is never written over.
+    taken = snapshot_numbers(spark, table, committed_only=False)
+    nxt = (taken[-1] + 1) if taken else 1
+    latest_pages(combined).write.mode("errorifexists").parquet(f"{table}/{PREFIX}{nxt:06d}")
     return nxt

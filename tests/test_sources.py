@@ -39,3 +39,41 @@ def test_catalog_csv_round_trip(spark):
     back = landing.read_catalog_csv(spark, base, CARDS.__class__([f for f in CARDS.fields if f.name != "rarity"]))
     want = df.drop("rarity")
     assert _rows(back) == _rows(want)
+
+
+def test_version_removal_only_in_own_store(spark, sf0001):
+    import pytest
+
+    from cardtide.plans import ingest
+
+    folder = tempfile.mkdtemp(prefix="cardtide-store-")
+    with pytest.raises(ValueError):
+        ingest.drop_version(spark, folder, 1)
+    store = ingest.build_tick_store(spark, sf0001, os.path.join(folder, "ticks"))
+    ingest.drop_version(spark, store, 1)
+    assert not os.path.exists(os.path.join(store, "version=1"))
+    assert os.path.exists(os.path.join(store, "version=2"))
+
+
+def test_merge_never_writes_over_a_stopped_snapshot(spark):
+    import datetime
+
+    from cardtide.sources import keyed
+
+    table = os.path.join(tempfile.mkdtemp(prefix="cardtide-keyed-"), "pages")
+    # Made-up fetches of two pages.
+    at = datetime.datetime(2020, 1, 1)
+    first = spark.createDataFrame(
+        [("https://example.test/A/X", 1, at, "<p>1</p>"), ("https://example.test/A/Y", 2, at, "<p>2</p>")],
+        "url string, page_id bigint, fetched_at timestamp, html string",
+    )
+    assert keyed.merge_latest(spark, table, first) == 1
+    # A merge that stopped half way leaves an uncommitted folder behind.
+    stopped = os.path.join(table, "snapshot=000002")
+    os.makedirs(stopped)
+    with open(os.path.join(stopped, "part-0.txt"), "w") as fh:
+        fh.write("partial")
+    assert keyed.committed_snapshots(spark, table) == [1]
+    assert keyed.merge_latest(spark, table, first) == 3
+    assert os.path.exists(os.path.join(stopped, "part-0.txt"))
+    assert keyed.read_latest(spark, table).count() == 2
