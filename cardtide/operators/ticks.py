@@ -9,7 +9,7 @@ exact text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardtide.functions.prices import epoch_ms_from_text, valid_price
@@ -50,13 +50,12 @@ def validate_ticks(raw: DataFrame) -> DataFrame:
     time has a higher price), else ``ok``.  Returns the six original columns, the
     reason and ``n``, the number of rows with that reason, per distinct row.
 
-    Skew.  Identical rows are collapsed to one row with a multiplicity by a
+    Skew.  Identical rows are first collapsed to one row with a multiplicity by a
     partial (map-side) aggregation, so even a group of copies holding a large
-    share of all rows leaves each task as one row.  The highest valid price per
-    card, version and time is a second partial aggregation, joined back to the
-    valid rows only; a time holding many distinct rows is then a skewed join
-    partition, which adaptive execution splits, not a window partition that one
-    task must hold.
+    share of all rows leaves each task as one row.  The conflict check then
+    partitions the collapsed rows by card, version and time: a hot card is spread
+    over its many times, and one time holds at most one row per distinct price
+    and timestamp spelling, however often those rows were stored.
     """
     cols = ["cardname", "setname", "timestamp", "price", "rarity", "version"]
     slot = ["cardname", "setname", "rarity", "version", "_ts_ms"]
@@ -65,20 +64,14 @@ def validate_ticks(raw: DataFrame) -> DataFrame:
     )
     bad_ts = F.col("_ts_ms").isNull()
     bad_price = ~valid_price("price") | (F.col("price") <= 0)
-    first_reason = F.when(bad_ts, "bad_timestamp").when(bad_price, "bad_price")
-    tagged = grouped.withColumn("_first", first_reason)
-    valid_rows = tagged.where(F.col("_first").isNull())
-    top = valid_rows.groupBy(*slot).agg(F.max("price").alias("_top"))
-    checked = valid_rows.join(top, slot, "inner")
-    conflict = F.col("price") < F.col("_top")
+    tagged = grouped.withColumn("_first", F.when(bad_ts, "bad_timestamp").when(bad_price, "bad_price"))
+    valid = F.col("_first").isNull()
+    # Highest valid price per card, version and time; a valid row below it conflicts.
+    tagged = tagged.withColumn("_top", F.max(F.when(valid, F.col("price"))).over(Window.partitionBy(*slot)))
     # Of k identical valid rows one keeps its reason (ok or conflict) and the other
     # k - 1 are repeats; bad rows keep their reason for every copy.
-    valid_reason = F.when(conflict, "conflict").otherwise("ok")
-    kept_valid = checked.select(*cols, valid_reason.alias("reason"), F.lit(1).cast("bigint").alias("n"))
-    repeats = checked.where(F.col("_copies") > 1).select(
-        *cols, F.lit("repeat").alias("reason"), (F.col("_copies") - 1).cast("bigint").alias("n")
-    )
-    bad = tagged.where(F.col("_first").isNotNull()).select(
-        *cols, F.col("_first").alias("reason"), F.col("_copies").cast("bigint").alias("n")
-    )
-    return kept_valid.unionByName(repeats).unionByName(bad)
+    reason = F.when(~valid, F.col("_first")).when(F.col("price") < F.col("_top"), "conflict").otherwise("ok")
+    main = F.struct(reason.alias("reason"), F.when(valid, F.lit(1)).otherwise(F.col("_copies")).cast("bigint").alias("n"))
+    repeat = F.struct(F.lit("repeat").alias("reason"), (F.col("_copies") - 1).cast("bigint").alias("n"))
+    outputs = F.when(valid & (F.col("_copies") > 1), F.array(main, repeat)).otherwise(F.array(main))
+    return tagged.select(*cols, F.inline(outputs))
