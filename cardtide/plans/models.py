@@ -21,6 +21,7 @@ from cardtide.operators.market import bounded_values
 from cardtide.operators.ticks import clean_ticks
 from cardtide.plans.market import masked_prices, seasonal_twa_frame
 from cardtide.plans.sql_fragments import labelled_ctes, twa_sql
+from cardtide.session import materialize
 from cardtide.sources.tables import Tables
 
 CUTOFF = "2019-01-01"
@@ -49,7 +50,7 @@ base AS (
 
 
 def _baseline(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> DataFrame:
-    rows = split_rows(spark, tables_dir, cutoff).cache()
+    rows = split_rows(spark, tables_dir, cutoff)
     return ev.baseline_mean(rows.where(F.col("role") == "train"), rows.where(F.col("role") == "test"))
 
 
@@ -116,7 +117,7 @@ SELECT id, rarity, y, y_pred FROM base"""
 
 def baseline_log_mean(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """Predict the training geometric mean of the rarity, floored and rounded to tenths."""
-    rows = split_rows(spark, tables_dir, cutoff).cache()
+    rows = split_rows(spark, tables_dir, cutoff)
     out = ev.baseline_log_mean(rows.where(F.col("role") == "train"), rows.where(F.col("role") == "test"))
     return out.select("id", "rarity", "y", "y_pred")
 
@@ -200,42 +201,47 @@ UNION ALL SELECT 0, sum(n)::BIGINT, avg(rmsle) FROM s"""
 # --- boosted-tree models ---------------------------------------------------------
 
 
-def model_inputs(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> tuple[DataFrame, DataFrame, ml.FeatureSpec]:
+def model_inputs(
+    spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF
+) -> tuple[DataFrame, DataFrame, ml.FeatureSpec, list[DataFrame]]:
+    """Train and test rows with card features, the frozen feature layout and the cached frames to release."""
     feats = card_feature_table(Tables(spark, tables_dir).cards).cache()
     spec = ml.feature_spec(feats)
     rows = split_rows(spark, tables_dir, cutoff).select("id", "rarity", "y", "role").join(feats, "id", "inner").cache()
-    return rows.where(F.col("role") == "train"), rows.where(F.col("role") == "test"), spec
+    return rows.where(F.col("role") == "train"), rows.where(F.col("role") == "test"), spec, [rows, feats]
 
 
 def spot_gbt(spark: SparkSession, tables_dir: str, log_y: bool = True, cutoff: str = CUTOFF, trees: int = ml.TREES) -> DataFrame:
     """Boosted trees on card features predicting the latest price of each test card."""
-    train, test, spec = model_inputs(spark, tables_dir, cutoff)
+    train, test, spec, cached = model_inputs(spark, tables_dir, cutoff)
     out, _ = ml.spot_gbt(train, test, spec, log_y, trees)
-    return out
+    return materialize(out, *cached)
 
 
 def spot_gbt_by_rarity(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF, trees: int = ml.TREES) -> DataFrame:
     """One boosted-tree model per rarity; rarities without training cards fall back to a prior."""
-    train, test, spec = model_inputs(spark, tables_dir, cutoff)
-    return ml.spot_gbt_by_rarity(train, test, spec, trees=trees)
+    train, test, spec, cached = model_inputs(spark, tables_dir, cutoff)
+    return materialize(ml.spot_gbt_by_rarity(train, test, spec, trees=trees), *cached)
 
 
 def basic_price_model(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF, trees: int = ml.TREES) -> DataFrame:
     """Small feature set, log-target trees, rounded predictions and the test score."""
-    train, test, _ = model_inputs(spark, tables_dir, cutoff)
-    return ml.rounded_model(train, test, ml.FeatureSpec(list(ml.BASIC_FEATURES)), trees)
+    train, test, _, cached = model_inputs(spark, tables_dir, cutoff)
+    return materialize(ml.rounded_model(train, test, ml.FeatureSpec(list(ml.BASIC_FEATURES)), trees), *cached)
 
 
 def refined_price_model(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF, trees: int = ml.TREES) -> DataFrame:
     """Full feature set, log-target trees, rounded predictions and the test score."""
-    train, test, spec = model_inputs(spark, tables_dir, cutoff)
-    return ml.rounded_model(train, test, spec, trees)
+    train, test, spec, cached = model_inputs(spark, tables_dir, cutoff)
+    return materialize(ml.rounded_model(train, test, spec, trees), *cached)
 
 
 def feature_importances(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF, trees: int = ml.TREES) -> DataFrame:
     """Features of the fitted tree price model ranked by importance."""
-    train, _, spec = model_inputs(spark, tables_dir, cutoff)
+    train, _, spec, cached = model_inputs(spark, tables_dir, cutoff)
     model = ml.fit_gbt(train, spec, F.log("y"), trees)
+    for df in cached:
+        df.unpersist()
     pairs = sorted(ml.importances(model, spec), key=lambda p: (-p[1], p[0]))
     rows = [(i + 1, name, round(imp, 4)) for i, (name, imp) in enumerate(pairs)]
     return spark.createDataFrame(rows, "rank int, feature string, importance double")
@@ -275,6 +281,7 @@ def model_comparison(spark: SparkSession, tables_dir: str, k: int = 5, seed: int
     with ThreadPoolExecutor(max_workers=8) as pool:
         results = list(pool.map(run, tasks))
     rows.unpersist()
+    feats.unpersist()
     return spark.createDataFrame(results, "model string, fold int, rmsle double, error string")
 
 
@@ -344,6 +351,7 @@ def market_normalized_gbt(
     )
     normalized = mk.normalize_to_market(priced, forecast if forecast is not None else 0.0, next_sets)
     actual = masked.where(F.col("season") == F.lit(c + 1)).select("cardname", "setname", "rarity", F.col("twa").alias("y"))
-    return normalized.join(actual, ["cardname", "setname", "rarity"], "left").select(
+    result = normalized.join(actual, ["cardname", "setname", "rarity"], "left").select(
         "id", "setname", "y", F.col("normalized").alias("y_pred")
     )
+    return materialize(result, masked, series, scales, feats)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -55,3 +55,18 @@ def work_dir(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(result: DataFrame, *cached: DataFrame) -> DataFrame:
+    """Store ``result`` in the shared checkpoint folder, then release the ``cached`` inputs.
+
+    For jobs that cache inputs across several passes (iterative fits, repeated
+    reads) and return a small result: the result no longer depends on the cached
+    data, so nothing stays cached after the job, and a lost executor does not send
+    a later reader of the result back through the job.
+    """
+    ensure_checkpoint_dir(result.sparkSession)
+    out = result.checkpoint(eager=True)
+    for df in cached:
+        df.unpersist()
+    return out

@@ -63,7 +63,10 @@ def streaming_season_twa(
     def recompute(rows: DataFrame) -> DataFrame:
         return ts.season_weighted_average(ts.tick_segments(rows), calendar)
 
-    maintain(spark, ticks, KEY, f"{base}/store", f"{base}/result", recompute, f"{base}/checkpoint")
+    try:
+        maintain(spark, ticks, KEY, f"{base}/store", f"{base}/result", recompute, f"{base}/checkpoint")
+    finally:
+        calendar.unpersist()
     return read_result(spark, f"{base}/result").select(*KEY, "season", "twa")
 
 
@@ -83,10 +86,13 @@ def streaming_tick_ingest(
             .join(keys.select("cardname", "setname", "rarity", "page_key"), ["cardname", "setname", "rarity"])
         )
 
-    maintain(
-        spark, pages, ["page_key"], f"{base}/store", f"{base}/result", recompute, f"{base}/checkpoint",
-        result_bucket_cols=["page_key"],
-    )
+    try:
+        maintain(
+            spark, pages, ["page_key"], f"{base}/store", f"{base}/result", recompute, f"{base}/checkpoint",
+            result_bucket_cols=["page_key"],
+        )
+    finally:
+        cards.unpersist()
     return read_result(spark, f"{base}/result").select(
         "cardname", "setname", "ts_ms", "price", "rarity", F.col("version").cast("int").alias("version")
     )
