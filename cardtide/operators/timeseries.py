@@ -117,6 +117,26 @@ def season_weighted_average(
     )
 
 
+def price_moves(segments: DataFrame, min_change: float, key: list[str] = KEY) -> DataFrame:
+    """Consecutive tick pairs whose price moved by more than ``min_change`` (a share) of the earlier price.
+
+    Each segment is one move, from its tick to the next tick of the series (in
+    series order, so two prices at one time form a move of duration 0).  The
+    change is ``(price - prev_price) / prev_price``; a move from a zero price has
+    no share and is never an event.
+    """
+    change = F.try_divide(F.col("next_price") - F.col("price"), F.col("price"))
+    return segments.where(F.col("next_ts_ms").isNotNull()).select(
+        *key,
+        F.col("ts_ms").alias("prev_ts_ms"),
+        F.col("price").alias("prev_price"),
+        F.col("next_ts_ms").alias("ts_ms"),
+        F.col("next_price").alias("price"),
+        (F.col("next_ts_ms") - F.col("ts_ms")).alias("duration_ms"),
+        change.alias("change"),
+    ).where(F.abs(F.col("change")) > F.lit(float(min_change)))
+
+
 def season_boundaries(calendar: DataFrame) -> DataFrame:
     """Two rows per season: its ``begin`` and ``end`` instants."""
     return calendar.select(
@@ -239,6 +259,7 @@ __all__ = [
     "first_and_last_price",
     "latest_prices",
     "monthly_price_stats",
+    "price_moves",
     "recent_price",
     "season_mean",
     "season_weighted_average",

@@ -501,3 +501,87 @@ b AS (SELECT cardname, setname, rarity, season + 1 AS season, twa AS before FROM
 a AS (SELECT cardname, setname, rarity, season, twa AS after FROM masked WHERE NOT legal AND twa IS NOT NULL)
 SELECT rarity, season, count(*) AS cards, avg((after - before) / before) AS mean_change
 FROM b JOIN a USING (cardname, setname, rarity, season) WHERE before <> 0 GROUP BY rarity, season"""
+
+
+def season_turnover(spark: SparkSession, tables_dir: str, version: int = 2) -> DataFrame:
+    """Sets rotating in and out of legality per season, with the market value that moves with them.
+
+    For each calendar season ``s`` whose predecessor ``s - 1`` is in the calendar:
+    the sets legal in ``s`` but not in ``s - 1`` (entering) and legal in ``s - 1``
+    but not in ``s`` (leaving), as sorted folded names and counts; ``value_in`` is
+    the summed seasonal price in ``s`` of the entering sets' cards and
+    ``value_out`` the summed seasonal price in ``s - 1`` of the leaving sets'
+    cards (0 when none).  Legality lists and the calendar are small; the seasonal
+    prices are joined to the rotating sets and summed with partial aggregation.
+    """
+    from cardtide.operators.calendar import fold_name, legal_set_keys
+    from cardtide.operators.joins import broadcast_if_small
+
+    t = Tables(spark, tables_dir)
+    cal = t.seasons.select(F.col("season").cast("int").alias("season")).distinct()
+    pairs = cal.join(cal.select((F.col("season") + 1).alias("season")), "season", "inner")
+    legal = legal_set_keys(t.season_sets)
+    before = legal.select((F.col("season") + 1).alias("season"), "set_key")
+    entering = legal.join(before, ["season", "set_key"], "left_anti").join(pairs, "season", "inner")
+    leaving = before.join(legal, ["season", "set_key"], "left_anti").join(pairs, "season", "inner")
+
+    prices = seasonal_twa_frame(spark, tables_dir, version).where(F.col("twa").isNotNull())
+    prices = prices.select(F.col("season"), fold_name("setname").alias("set_key"), "twa")
+    small_in, _ = broadcast_if_small(entering)
+    value_in = prices.join(small_in, ["season", "set_key"], "inner").groupBy("season").agg(
+        F.sum("twa").alias("value_in")
+    )
+    shifted_out, _ = broadcast_if_small(leaving.select((F.col("season") - 1).alias("season"), "set_key", F.col("season").alias("_s")))
+    value_out = (
+        prices.join(shifted_out, ["season", "set_key"], "inner")
+        .groupBy(F.col("_s").alias("season"))
+        .agg(F.sum("twa").alias("value_out"))
+    )
+    sets_in = entering.groupBy("season").agg(F.sort_array(F.collect_list("set_key")).alias("sets_in"))
+    sets_out = leaving.groupBy("season").agg(F.sort_array(F.collect_list("set_key")).alias("sets_out"))
+    empty = F.array().cast("array<string>")
+    return (
+        pairs.join(sets_in, "season", "left")
+        .join(sets_out, "season", "left")
+        .join(value_in, "season", "left")
+        .join(value_out, "season", "left")
+        .select(
+            "season",
+            F.coalesce("sets_in", empty).alias("sets_in"),
+            F.coalesce("sets_out", empty).alias("sets_out"),
+            F.size(F.coalesce("sets_in", empty)).cast("bigint").alias("n_in"),
+            F.size(F.coalesce("sets_out", empty)).cast("bigint").alias("n_out"),
+            F.coalesce("value_in", F.lit(0.0)).alias("value_in"),
+            F.coalesce("value_out", F.lit(0.0)).alias("value_out"),
+        )
+    )
+
+
+SEASON_TURNOVER_SQL = f"""WITH {TWA_CTE},
+{LEGAL_CTE},
+cal AS (SELECT DISTINCT season FROM seasons),
+pairs AS (SELECT c.season FROM cal c JOIN cal p ON p.season = c.season - 1),
+ent AS (
+  SELECT l.season, l.k FROM legal l JOIN pairs USING (season)
+  WHERE NOT EXISTS (SELECT 1 FROM legal o WHERE o.season = l.season - 1 AND o.k = l.k)
+),
+lev AS (
+  SELECT o.season + 1 AS season, o.k FROM legal o JOIN pairs p ON p.season = o.season + 1
+  WHERE NOT EXISTS (SELECT 1 FROM legal l WHERE l.season = o.season + 1 AND l.k = o.k)
+),
+vin AS (
+  SELECT e.season, sum(t.twa) AS v FROM ent e JOIN twa t ON t.season = e.season AND lower(trim(t.setname)) = e.k
+  WHERE t.twa IS NOT NULL GROUP BY e.season
+),
+vout AS (
+  SELECT x.season, sum(t.twa) AS v FROM lev x JOIN twa t ON t.season = x.season - 1 AND lower(trim(t.setname)) = x.k
+  WHERE t.twa IS NOT NULL GROUP BY x.season
+)
+SELECT p.season,
+  coalesce((SELECT list_sort(list(k)) FROM ent WHERE ent.season = p.season), []::VARCHAR[]) AS sets_in,
+  coalesce((SELECT list_sort(list(k)) FROM lev WHERE lev.season = p.season), []::VARCHAR[]) AS sets_out,
+  (SELECT count(*) FROM ent WHERE ent.season = p.season) AS n_in,
+  (SELECT count(*) FROM lev WHERE lev.season = p.season) AS n_out,
+  coalesce((SELECT v FROM vin WHERE vin.season = p.season), 0.0) AS value_in,
+  coalesce((SELECT v FROM vout WHERE vout.season = p.season), 0.0) AS value_out
+FROM pairs p"""

@@ -169,6 +169,28 @@ FROM ticks
 WINDOW w AS (PARTITION BY cardname, setname, rarity ORDER BY ts_ms, price)"""
 
 
+def price_change_events(spark: SparkSession, tables_dir: str, version: int = 2, min_change: float = 0.5) -> DataFrame:
+    """Ticks at which a card's price moved by more than ``min_change`` of the previous tick's price.
+
+    Moves are taken between consecutive distinct ticks of a series (ordered by
+    time, then price), with the earlier tick, the duration and the relative change;
+    the default flags moves of more than 50 percent either way.
+    """
+    return ts.price_moves(ts.tick_segments(_ticks(spark, tables_dir, version)), min_change)
+
+
+PRICE_CHANGE_EVENTS_SQL = f"""WITH {clean_ticks_cte(2)},
+m AS (
+  SELECT cardname, setname, rarity, lag(ts_ms) OVER w AS prev_ts_ms, lag(price) OVER w AS prev_price, ts_ms, price
+  FROM ticks
+  WINDOW w AS (PARTITION BY cardname, setname, rarity ORDER BY ts_ms, price)
+)
+SELECT cardname, setname, rarity, prev_ts_ms, prev_price, ts_ms, price, ts_ms - prev_ts_ms AS duration_ms,
+       (price - prev_price) / prev_price AS change
+FROM m
+WHERE prev_ts_ms IS NOT NULL AND prev_price <> 0 AND abs((price - prev_price) / prev_price) > 0.5"""
+
+
 def latest_prices(spark: SparkSession, tables_dir: str, version: int = 2) -> DataFrame:
     """Latest stored price of every card, keeping every price seen at the latest time."""
     return ts.latest_prices(_ticks(spark, tables_dir, version))

@@ -164,3 +164,15 @@ def test_no_python_in_seasonal_plan(spark):
     plan = ts.season_weighted_average(segs, _calendar(spark, [(1, 10, 20)]))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert F is not None
+
+
+def test_price_moves_edges(spark):
+    series = {
+        # 1 -> 1.5 is exactly 50 % (not more); 1.5 -> 4 is; 4 -> 0 is -100 %; a move from 0 has no share.
+        "A": [(1, 1.0), (2, 1.5), (3, 4.0), (4, 0.0), (5, 9.0)],
+        # Two prices at one time: the move between them has duration 0.
+        "B": [(1, 2.0), (2, 2.0), (2, 5.0)],
+    }
+    out = ts.price_moves(ts.tick_segments(_ticks(spark, series)), 0.5)
+    got = sorted((r["cardname"], r["prev_ts_ms"] // DAY, r["ts_ms"] // DAY, r["price"], r["duration_ms"]) for r in out.collect())
+    assert got == [("A", 2, 3, 4.0, DAY), ("A", 3, 4, 0.0, DAY), ("B", 2, 2, 5.0, 0)]
