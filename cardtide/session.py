@@ -70,3 +70,33 @@ def materialize(result: DataFrame, *cached: DataFrame) -> DataFrame:
     for df in cached:
         df.unpersist()
     return out
+
+
+# Target bytes of one shuffle partition and one file split on a cluster.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def cluster_conf(input_bytes: int, total_cores: int, partition_bytes: int = PARTITION_BYTES) -> dict[str, str]:
+    """SQL settings that size partitions for a job reading ``input_bytes`` on ``total_cores`` cores.
+
+    File splits and shuffle partitions aim at ``partition_bytes`` each, so a task
+    holds a bounded amount whatever the input size.  The initial shuffle
+    partition count covers the whole input at that size (and at least two waves
+    of tasks); adaptive execution then coalesces small partitions, splits skewed
+    join partitions and turns joins with a measured small side into broadcasts.
+    Apply with ``SparkSession.builder.config`` or ``spark.conf.set``.
+    """
+    if input_bytes < 0 or total_cores <= 0 or partition_bytes <= 0:
+        raise ValueError("input size, cores and partition size must be positive")
+    partitions = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+        "spark.sql.session.timeZone": "UTC",
+    }
