@@ -23,7 +23,7 @@ def clean_ticks(raw: DataFrame, version: int | None = 2) -> DataFrame:
 
     The version and NULL-price filters reach the Parquet scan as pushed filters.
     Repeats are not removed here; operators that need distinct ticks remove them
-    where they already shuffle by the series key.
+    with a partial (map-side) aggregation before their first shuffle.
     """
     df = raw
     if version is not None:

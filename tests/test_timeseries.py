@@ -123,13 +123,24 @@ def test_matches_brute_force_on_random_series(spark, method):
 
 
 def test_segments_cross_time_buckets(spark):
-    """A series spread over many day buckets links each bucket's last tick to the next bucket's first."""
-    rows = [("hot", "S", "rare", d * DAY + h * 3_600_000, float(d % 5 + h)) for d in range(0, 40, 3) for h in (0, 5)]
-    segs = ts.tick_segments(spark.createDataFrame(rows, TICK_SCHEMA)).orderBy("ts_ms").collect()
-    assert len(segs) == len(rows)
-    for a, b in zip(segs, segs[1:]):
-        assert a["next_ts_ms"] == b["ts_ms"] and a["next_price"] == b["price"]
-    assert segs[-1]["next_ts_ms"] is None
+    """Ticks inside one bucket and across empty buckets link to their true successors, whatever the bucket width."""
+    hour, minute = 3_600_000, 60_000
+    rows = [
+        ("hot", "S", "rare", d * DAY + h * hour + m * minute, float(d % 5 + h + m))
+        for d in range(0, 40, 3)
+        for h in (0, 5)
+        for m in (0, 30)
+    ]
+    df = spark.createDataFrame(rows, TICK_SCHEMA)
+    results = []
+    for width in (minute, hour, DAY, 30 * DAY):
+        segs = ts.tick_segments(df, bucket_ms=width).orderBy("ts_ms").collect()
+        assert len(segs) == len(rows)
+        for a, b in zip(segs, segs[1:]):
+            assert a["next_ts_ms"] == b["ts_ms"] and a["next_price"] == b["price"]
+        assert segs[-1]["next_ts_ms"] is None
+        results.append([tuple(r) for r in segs])
+    assert all(r == results[0] for r in results)
 
 
 def test_latest_prices_keep_ties(spark):
