@@ -2,7 +2,10 @@
 
 Writers replace only what they own: partition overwrite is dynamic, so a rerun of
 one version or rarity rewrites that partition and leaves the others alone, and a
-rerun after a failure converges to the same files.
+rerun after a failure converges to the same files.  Rows are rebalanced on the
+partition columns before a partitioned write, so each partition gets a few files
+of a useful size rather than one small file per task; adaptive execution splits a
+partition that is much larger than the rest (one rarity holding most rows).
 """
 
 from __future__ import annotations
@@ -38,6 +41,7 @@ def write_csv_by(df: DataFrame, path: str, partition_col: str = "rarity") -> Non
     """Write one CSV output per value of ``partition_col``, each with a header."""
     (
         nested_to_json(df)
+        .hint("rebalance", partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**CSV_OPTIONS)
@@ -63,9 +67,15 @@ def read_csv_outputs(
 
 
 def append_partitioned_parquet(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    df.write.mode("append").partitionBy(*partition_cols).parquet(path)
+    df.hint("rebalance", *partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
 
 
 def overwrite_partitions_parquet(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Replace exactly the partitions present in ``df``; others stay untouched."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
+    (
+        df.hint("rebalance", *partition_cols)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_cols)
+        .parquet(path)
+    )

@@ -31,7 +31,20 @@ def key_bucket(cols: list[str], buckets: int = BUCKETS) -> Column:
 
 
 def overwrite_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
+    """Replace the ``cols`` partitions present in ``df``.
+
+    Rows are rebalanced on the partition columns first, so each partition is
+    written by few tasks (few files per bucket and batch instead of one per task
+    and bucket); adaptive execution splits a bucket that holds a hot key over
+    several tasks and merges small ones.
+    """
+    (
+        df.hint("rebalance", *cols)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*cols)
+        .parquet(path)
+    )
 
 
 def append_batch(batch: DataFrame, store: str, batch_id: int) -> None:
