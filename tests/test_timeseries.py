@@ -187,3 +187,24 @@ def test_price_moves_edges(spark):
     out = ts.price_moves(ts.tick_segments(_ticks(spark, series)), 0.5)
     got = sorted((r["cardname"], r["prev_ts_ms"] // DAY, r["ts_ms"] // DAY, r["price"], r["duration_ms"]) for r in out.collect())
     assert got == [("A", 2, 3, 4.0, DAY), ("A", 3, 4, 0.0, DAY), ("B", 2, 2, 5.0, 0)]
+
+
+def test_flagship_scan_is_pruned_and_filtered(spark, sf0001):
+    from cardtide.plans import seasonal
+
+    plan = seasonal.season_twa(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "price_ticks" in line]
+    assert scans
+    for line in scans:
+        assert "EqualTo(version,2)" in line and "IsNotNull(price)" in line
+    # Repeats are removed by a partial aggregation below the shuffle on the distinct-tick key.
+    lines = plan.splitlines()
+    dedupe = [
+        i
+        for i, line in enumerate(lines)
+        if "Exchange hashpartitioning(" in line and "ts_ms" in line and "price" in line and "_bucket" not in line
+    ]
+    assert dedupe and all("HashAggregate" in lines[i + 1] for i in dedupe)
+    assert "Python" not in plan
+    # The calendar is broadcast; ticks are never broadcast.
+    assert "BroadcastNestedLoopJoin" in plan
