@@ -131,3 +131,17 @@ def test_market_normalized_model_gives_one_floored_price_per_card(spark, sf001):
     assert rows
     assert all(r["y_pred"] >= 0.1 for r in rows)
     assert out.select("id").distinct().count() == len(rows)
+
+
+def test_model_comparison_scores_every_fold_and_agrees_with_cross_validation(spark, sf001):
+    # Few trees: this checks the comparison's bookkeeping, not the models' quality.
+    rows = models.model_comparison(spark, sf001, k=5, seed=42, trees=5).collect()
+    assert sorted((r["model"], r["fold"]) for r in rows) == sorted(
+        (m, f) for m in ("baseline_mean", "baseline_log_mean", "spot_gbt", "spot_gbt_by_rarity") for f in range(1, 6)
+    )
+    assert all(r["error"] is None and math.isfinite(r["rmsle"]) for r in rows)
+    cv = {r["fold"]: r["rmsle"] for r in models.cross_validate(spark, sf001, k=5, seed=42).collect() if r["fold"] > 0}
+    got = {r["fold"]: r["rmsle"] for r in rows if r["model"] == "baseline_mean"}
+    assert got.keys() == cv.keys()
+    for f, v in cv.items():
+        assert got[f] == pytest.approx(v, rel=1e-9)
