@@ -15,6 +15,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Checkpoint files of results no longer referenced are removed by Spark itself.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -84,7 +86,8 @@ def cluster_conf(input_bytes: int, total_cores: int, partition_bytes: int = PART
     partition count covers the whole input at that size (and at least two waves
     of tasks); adaptive execution then coalesces small partitions, splits skewed
     join partitions and turns joins with a measured small side into broadcasts.
-    Apply with ``SparkSession.builder.config`` or ``spark.conf.set``.
+    Apply with ``SparkSession.builder.config`` before the session starts (the
+    SQL settings can also be changed later with ``spark.conf.set``).
     """
     if input_bytes < 0 or total_cores <= 0 or partition_bytes <= 0:
         raise ValueError("input size, cores and partition size must be positive")
@@ -99,4 +102,7 @@ def cluster_conf(input_bytes: int, total_cores: int, partition_bytes: int = PART
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
         "spark.sql.session.timeZone": "UTC",
+        # Context setting (applies when the session is built): Spark removes the
+        # checkpoint files of results that are no longer referenced.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
