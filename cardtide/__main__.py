@@ -5,9 +5,9 @@
 
 The job is named by its module under ``cardtide`` and its function, which takes
 ``(spark, tables_dir)``; only jobs in ``cardtide.plans`` and
-``cardtide.streaming.jobs`` can be named.  The session is the one the launcher
-provides (its settings, including ``spark.checkpoint.dir``, are used as they
-are).  The output folder must not exist yet; nothing is overwritten.
+``cardtide.streaming.jobs`` can be named.  The session takes the launcher's
+settings (``spark.checkpoint.dir`` among them); Spark's web UI stays off unless
+``--ui`` is given.  The output folder must not exist yet; nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -50,8 +50,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables_dir", help="folder holding the landed Parquet tables")
     parser.add_argument("out_dir", help="new folder for the result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"], help="output format")
+    parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"cardtide {args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"cardtide {args.job}")
+        .config("spark.ui.enabled", "true" if args.ui else "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .getOrCreate()
+    )
     run(spark, args.job, args.tables_dir, args.out_dir, args.format)
 
 
