@@ -19,8 +19,12 @@ def test_written_result_equals_the_job(spark, sf0001):
     assert written.schema == direct.schema
     assert written.count() > 0
     assert written.exceptAll(direct).count() == 0 and direct.exceptAll(written).count() == 0
+    before = sorted(os.listdir(out))
     with pytest.raises(Exception):
         main(["plans.seasonal.season_twa", sf0001, out])
+    # The refused rerun leaves the earlier result as it was.
+    assert sorted(os.listdir(out)) == before
+    assert spark.read.parquet(out).exceptAll(direct).count() == 0
 
 
 def test_csv_output_keeps_rows(spark, sf0001):
