@@ -11,8 +11,8 @@ constant, whatever the signature's size.
 Documents that agree in a whole band of coordinates are candidates.  A band may be
 shared by very many documents, so its members are first compared with a leading member
 only.  Where that does not join all members of a band, those still apart are compared
-by their signatures, in blocks of bounded size.  Each candidate pair is decided by the
-exact similarity of its texts.
+with each other, in blocks of bounded size: by signature first, then exactly.  Every
+link is decided by the exact similarity of two texts.
 """
 
 from __future__ import annotations
@@ -131,49 +131,57 @@ def _sign(bands: int, rows: int, words: int):
     return run
 
 
-def _likely_pairs(threshold: float):
-    """Pairs of texts of one band, not joined yet, whose signatures may belong to similar texts.
+def _links_apart(words: int, threshold: float):
+    """Links between the members of a band that are not joined yet; one for each two components is enough.
 
-    The share of equal coordinates strays from the similarity by five standard
-    deviations at most, but for about one pair in a million.
+    The share of equal coordinates in two signatures strays from the similarity by five
+    standard deviations at most, but for about one pair in a million; pairs beyond that
+    are not compared exactly.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, ["band", "low", "high"]):
-            node, component, block = (group.column(c).to_numpy() for c in ("node", "component", "block"))
+            node, component, block = (group.column(c).to_numpy().copy() for c in ("node", "component", "block"))
             size = len(group.column("sketch")[0].as_py())
             sketch = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint8).reshape(-1, size)
             least = size * (threshold - 5 * np.sqrt(threshold * (1 - threshold) / size))
+            units = list(_unit_sets(group.column("text"), words))
             first, second = (np.flatnonzero(block == group.column(c)[0].as_py()) for c in ("low", "high"))
+            links = []
             for i in first:
-                others = second[(component[second] != component[i]) & ((block[second] != block[i]) | (second > i))]
-                near = others[(sketch[others] == sketch[i]).sum(axis=1) >= least]
-                if len(near):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.minimum(node[near], node[i])), pa.array(np.maximum(node[near], node[i]))], names=["a", "b"]
-                    )
+                others = second[component[second] != component[i]]
+                others = others[(sketch[others] == sketch[i]).sum(axis=1) >= least]
+                for j in others:
+                    if component[j] != component[i] and similarity(units[i], units[j]) >= threshold:
+                        component[component == component[j]] = component[i]
+                        links.append((node[i], node[j]))
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links, strict=True)], names=["a", "b"])
 
     return run
 
 
+def _unit_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
+    """For each text the sorted hashes of its units of weight, which are all different."""
+    for lo, hi, data, offsets in text_slices(column):
+        elements, owner = shingles(split_words(data, offsets), words)
+        units = mix(elements + units_of_weight(elements, owner) * _UNIT)
+        for part in np.split(units, np.searchsorted(owner, np.arange(1, hi - lo))):
+            yield np.sort(part)
+
+
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two multisets of hashes; two empty ones are equal."""
-    values, counts = np.unique(a, return_counts=True)
-    others, other_counts = np.unique(b, return_counts=True)
-    _, i, j = np.intersect1d(values, others, assume_unique=True, return_indices=True)
-    shared = int(np.minimum(counts[i], other_counts[j]).sum())
-    return shared / max(1, len(a) + len(b) - shared) if len(a) or len(b) else 1.0
+    """Weighted Jaccard similarity of two texts, given their units of weight; two empty texts are equal."""
+    if not len(a) or not len(b):
+        return float(len(a) == len(b))
+    shared = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
+    return shared / (len(a) + len(b) - shared)
 
 
 def _compare(words: int, threshold: float):
-    def elements(column: pa.Array) -> Iterator[np.ndarray]:
-        for lo, hi, data, offsets in text_slices(column):
-            values, owner = shingles(split_words(data, offsets), words)
-            yield from np.split(values, np.searchsorted(owner, np.arange(1, hi - lo)))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            both = zip(elements(batch.column("text_a")), elements(batch.column("text_b")), strict=True)
+            both = zip(_unit_sets(batch.column("text_a"), words), _unit_sets(batch.column("text_b"), words), strict=True)
             near = pa.array([similarity(x, y) >= threshold for x, y in both], pa.bool_())
             yield batch.select(["a", "b"]).filter(near)
 
@@ -189,13 +197,12 @@ def near_duplicate_classes(
     bands: int = BANDS,
     band_rows: int = BAND_ROWS,
 ) -> DataFrame:
-    """One row per document: ``id``, ``copy`` (hash of its text), ``class_id`` and ``class_links``.
+    """One row per document: ``id``, ``copy`` (hash of its text), ``class_id`` and ``class_size``.
 
     Documents with the same words are one class from the start; further classes are
     joined by links, pairs of different texts whose weighted Jaccard similarity over
     runs of ``shingle_words`` words is at least ``threshold``.  ``class_id`` is the least
-    id of the class; ``class_links`` counts the links found of the document's text.
-    A null text counts as empty.  Texts without words are joined only if they are equal.
+    id of the class.  A null text counts as empty.  Texts without words are joined only if they are equal.
     Repeated rows give repeated rows, in one class.  A row without an id is compared
     like any other; a class of such rows alone has a null ``class_id``.
     """
@@ -217,18 +224,15 @@ def near_duplicate_classes(
     candidates = stored(candidates, "candidates")
     members = stored(members.join(reach.select("node", "reach"), "node").drop("copy"), "members")
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        """The pairs whose texts are similar enough."""
-        return (
-            pairs.join(candidates.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(candidates.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-            .mapInArrow(_compare(shingle_words, threshold), "a long, b long")
-        )
-
     best = F.max(F.struct("reach", "node")).alias("lead")
     leaders = members.groupBy("band").agg(best).select("band", F.col("lead.node").alias("b"))
     pairs = members.join(leaders, "band").where("node != b").select(F.col("node").alias("a"), "b").distinct()
-    links = stored(linked(pairs), "links")
+    compared = (
+        pairs.join(candidates.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+        .join(candidates.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+        .mapInArrow(_compare(shingle_words, threshold), "a long, b long")
+    )
+    links = stored(compared, "links")
 
     # Bands of three or more texts that the leader has not joined.
     joined = connected_components(links).withColumnRenamed("id", "node")
@@ -245,25 +249,19 @@ def near_duplicate_classes(
     blocks = (
         placed.join(apart, "band")
         .join(sketches, "node")
-        .select("band", "node", "component", "sketch", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("band", "node", "component", "sketch", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .join(candidates, "node")
+        .select("band", "node", "component", "sketch", "text", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .select("band", "node", "component", "sketch", "text", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
         .repartition("band", "low", "high")
         .sortWithinPartitions("band", "low", "high")
     )
-    pairs = blocks.mapInArrow(_likely_pairs(threshold), "a long, b long").distinct()
-    links = stored(links.union(linked(pairs)), "all-links")
+    more = blocks.mapInArrow(_links_apart(shingle_words, threshold), "a long, b long")
+    links = stored(links.union(more), "all-links")
     joined = connected_components(links).withColumnRenamed("id", "node")
 
-    both = links.select(F.explode(F.array("a", "b")).alias("node"))
-    counts = both.groupBy("node").agg(F.count("*").alias("class_links"))
-    placed = (
-        signed.select("id", "copy", "node")
-        .join(joined, "node", "left")
-        .join(counts, "node", "left")
-        .select("id", "copy", F.coalesce("component", "node").alias("component"), F.coalesce("class_links", F.lit(0)).alias("class_links"))
-    )
+    placed = signed.select("id", "copy", "node").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = placed.groupBy("component").agg(F.min("id").alias("class_id"), F.count("*").alias("class_size"))
-    return placed.join(names, "component").select("id", "copy", "class_id", "class_size", "class_links")
+    return placed.join(names, "component").select("id", "copy", "class_id", "class_size")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
@@ -283,14 +281,13 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 def near_duplicates(spark, tables_dir: str) -> DataFrame:
     """Near-duplicate class of every document of the ``documents`` table.
 
-    Returns doc_id, class_id (least doc_id of the class), class_size, n_links (links of
-    its text to other texts) and kept (one document of each class).
+    Returns doc_id, class_id (least doc_id of the class), class_size and kept (one
+    document of each class).
     """
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     return near_duplicate_classes(docs).select(
         F.col("id").alias("doc_id"),
         "class_id",
         "class_size",
-        F.col("class_links").alias("n_links"),
         F.col("id").eqNullSafe(F.col("class_id")).alias("kept"),
     )
