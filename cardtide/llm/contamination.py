@@ -122,17 +122,18 @@ def search(words: np.ndarray, array: np.ndarray, passages: Passages) -> tuple[np
     return passage, array[np.arange(len(passage)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)]
 
 
-def _longest(passages: Passages, passage: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """Words of the match that holds each found window: windows in a row make one longer match."""
+def _longest(passages: Passages, passage: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Length and begin of the match that holds each found window: windows in a row make one longer match."""
     order = np.lexsort((place, place - passages.start[passage], passages.item[passage]))
     at, item = place[order], passages.item[passage][order]
     offset = at - passages.start[passage][order]
     fresh = np.ones(len(order), bool)
     fresh[1:] = (offset[1:] != offset[:-1]) | (item[1:] != item[:-1]) | (at[1:] != at[:-1] + 1)
     run = np.cumsum(fresh) - 1
-    out = np.empty(len(order), np.int64)
-    out[order] = (np.bincount(run) - 1)[run] + passages.need[passage[order]] if len(order) else 0
-    return out
+    length, begin = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
+    length[order] = (np.bincount(run) - 1)[run] + passages.need[passage[order]]
+    begin[order] = at[fresh][run]
+    return length, begin
 
 
 def _scan(blocks: list, window: int, columns: list[str]):
@@ -162,12 +163,12 @@ def _scan(blocks: list, window: int, columns: list[str]):
                     at = np.searchsorted(place, at)
                     np.add.at(edges, at, 1)
                     np.add.at(edges, at + passages.need[passage], -1)
-                    longest = _longest(passages, passage, at)
+                    longest, begin = _longest(passages, passage, at)
                     for text, item in np.unique(np.column_stack([text_of[at], passages.item[passage]]), axis=0):
                         found[text][passages.items[item]] = None
                     order = np.argsort(longest, kind="stable")
                     order = order[longest[order] >= best[text_of[at[order]], 0]]
-                    best[text_of[at[order]]] = np.column_stack([longest, at - split.first[text_of[at]]])[order]
+                    best[text_of[at[order]]] = np.column_stack([longest, begin - split.first[text_of[at]]])[order]
                 hit = np.add.reduceat(np.append(np.cumsum(edges[:-1]) > 0, False).astype(np.int64), split.first[:-1]) if n else 0
                 n_words = np.diff(split.first)
                 n_hit = np.where(n_words > 0, hit, 0)

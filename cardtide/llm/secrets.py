@@ -31,6 +31,8 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-.
 # Learning looks at this many labelled strings of either kind, and takes identifiers from this many texts.
 SAMPLE_STRINGS = 20_000
 SAMPLE_TEXTS = 1_000
+# Weight, in characters, of how often a character is seen at all.
+BACKOFF = 10
 # Mean log-likelihood ratio a character, in nats, from which a token counts as random.
 RATIO = 1.0
 
@@ -60,20 +62,27 @@ def fit_character_model(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios of character pairs, from ``samples(value, secret)``.
 
     The result has one number for each pair of characters of ``ALPHABET`` (and one
-    place for all others).  Each pair starts with a count of one, so a model without
-    samples is uniform.
+    place for all others).  A character rarely seen after another counts by how often it
+    is seen at all.  Half of the weight of secrets is on an even draw, as a secret may
+    use characters that the samples lack.
     """
     code = lambda c: F.instr(F.lit(ALPHABET), c)
     at = F.explode(F.sequence(F.lit(1), F.length("value") - 1))
     pairs = samples.where(F.length("value") > 1).select("value", "secret", at.alias("at"))
     pairs = pairs.select("secret", code(F.substring("value", F.col("at"), F.lit(1))).alias("a"), code(F.substring("value", F.col("at") + 1, F.lit(1))).alias("b"))
     size = len(ALPHABET) + 1
-    counts = {kind: [[1] * size for _ in range(size)] for kind in (True, False)}
+    counts = {kind: [[0] * size for _ in range(size)] for kind in (True, False)}
     # At most two rows for each pair of characters.
     for row in pairs.groupBy("secret", "a", "b").count().collect():
         counts[row["secret"]][row["a"]][row["b"]] += row["count"]
-    chance = lambda kind, a, b: math.log(counts[kind][a][b] / sum(counts[kind][a]))
-    return [round(chance(True, a, b) - chance(False, a, b), 4) for a in range(size) for b in range(size)]
+
+    def chances(table: list[list[int]]) -> list[list[float]]:
+        total = sum(map(sum, table)) + size
+        alone = [(sum(column) + 1) / total for column in zip(*table, strict=True)]
+        return [[(n + BACKOFF * alone[b]) / (sum(row) + BACKOFF) for b, n in enumerate(row)] for row in table]
+
+    secret, plain = chances(counts[True]), chances(counts[False])
+    return [round(math.log((secret[a][b] + 1 / size) / 2 / plain[a][b]), 4) for a in range(size) for b in range(size)]
 
 
 def randomness(value: str, model: list[float]) -> str:
