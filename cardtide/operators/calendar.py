@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardtide.functions.prices import date_from_text, midnight_ms
-from cardtide.operators.joins import broadcast_if_small
 
 
 def fold_name(col: str | Column) -> Column:
@@ -54,7 +53,7 @@ def season_legality(seasons: DataFrame, season_sets: DataFrame, card_sets: DataF
         F.min("known_name").alias("known_name")
     )
     named = (
-        legal.join(broadcast_if_small(known)[0], "set_key", "left")
+        legal.join(known, "set_key", "left")
         .groupBy("season", "set_key")
         .agg(F.coalesce(F.min("known_name"), F.min("trimmed")).alias("setname"))
     )
@@ -92,8 +91,8 @@ def unmatched_legal_sets(season_sets: DataFrame, card_sets: DataFrame) -> DataFr
     folded = card_sets.groupBy(fold_name("name").alias("set_key")).agg(F.min("name").alias("normalized_match"))
     names = season_sets.groupBy("setname").agg(F.countDistinct("season").alias("seasons"))
     return (
-        names.join(broadcast_if_small(exact)[0], "setname", "left_anti")
+        names.join(exact, "setname", "left_anti")
         .withColumn("set_key", fold_name("setname"))
-        .join(broadcast_if_small(folded)[0], "set_key", "left")
+        .join(folded, "set_key", "left")
         .select("setname", F.col("seasons").cast("bigint").alias("seasons"), "normalized_match")
     )

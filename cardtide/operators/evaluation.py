@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from cardtide.functions.prices import round_tenths_half_even
 from cardtide.operators import timeseries as ts
 from cardtide.operators.catalog import landed_catalog
-from cardtide.operators.joins import broadcast_if_small
 from cardtide.operators.market import RARITY_PRIORS
 
 HEX_DIGITS = 8
@@ -58,7 +57,7 @@ def labelled_cards(cards: DataFrame, clean_ticks_v: DataFrame) -> DataFrame:
 def release_split(labelled: DataFrame, card_sets: DataFrame, cutoff: str = "2019-01-01") -> DataFrame:
     """Add ``role``: train for sets released before ``cutoff``, test on or after; undated rows drop."""
     sets = card_sets.select(F.col("name").alias("setname"), "released_at").dropDuplicates(["setname"])
-    small, _ = broadcast_if_small(sets)
+    small = sets
     role = F.when(F.col("released_at") < F.to_date(F.lit(cutoff)), "train").when(
         F.col("released_at") >= F.to_date(F.lit(cutoff)), "test"
     )
@@ -71,7 +70,7 @@ def priors_frame(spark: SparkSession, priors: dict[str, float] = RARITY_PRIORS)
 
 def baseline_mean(train: DataFrame, test: DataFrame, priors: dict[str, float] = RARITY_PRIORS) -> DataFrame:
     """Predict the training mean of the rarity; an unseen rarity gets its prior (NULL without one)."""
-    means, _ = broadcast_if_small(train.groupBy("rarity").agg(F.avg("y").alias("_m")))
+    means = train.groupBy("rarity").agg(F.avg("y").alias("_m"))
     # One row per prior rarity, a bound fixed by construction.
     pri = F.broadcast(priors_frame(test.sparkSession, priors))
     return (
@@ -84,7 +83,7 @@ def baseline_mean(train: DataFrame, test: DataFrame, priors: dict[str, float] =
 
 def baseline_log_mean(train: DataFrame, test: DataFrame) -> DataFrame:
     """Geometric mean per rarity (e when unseen), floored at 0.1 and rounded to tenths, halves to even."""
-    means, _ = broadcast_if_small(train.groupBy("rarity").agg(F.exp(F.avg(F.log("y"))).alias("_g")))
+    means = train.groupBy("rarity").agg(F.exp(F.avg(F.log("y"))).alias("_g"))
     g = F.coalesce(F.col("_g"), F.lit(math.e))
     return test.join(means, "rarity", "left").withColumn(
         "y_pred", round_tenths_half_even(F.greatest(g, F.lit(0.1)))

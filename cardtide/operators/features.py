@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardtide.functions import cards as fc
-from cardtide.operators.market import bounded_values
+from cardtide.operators.market import distinct_values
 
 CATEGORY_COLUMNS = ["rarity", "layout", "pt_type", "l_type"]
 
@@ -95,7 +95,7 @@ def type_vocabulary(cards: DataFrame) -> DataFrame:
 
 def modifier_vocabulary(cards: DataFrame) -> list[str]:
     ts = type_sets(cards).select(F.explode("modifiers").alias("word"))
-    return bounded_values(ts, "word")
+    return distinct_values(ts, "word")
 
 
 def type_dummies(cards: DataFrame, vocabulary: list[str] | None = None) -> DataFrame:
@@ -119,7 +119,7 @@ def category_frame(cards: DataFrame) -> DataFrame:
 
 
 def category_levels(frame: DataFrame, columns: list[str] = CATEGORY_COLUMNS) -> dict[str, list[str]]:
-    return {c: bounded_values(frame, c) for c in columns}
+    return {c: distinct_values(frame, c) for c in columns}
 
 
 def indicator_long(frame: DataFrame, levels: dict[str, list[str]]) -> DataFrame:
@@ -207,7 +207,7 @@ def card_feature_table(cards: DataFrame, keep: list[str] | tuple[str, ...] = ())
     frame = frame.cache()
     try:
         levels = category_levels(frame)
-        vocab = bounded_values(frame.select(F.explode("_mods").alias("w")), "w")
+        vocab = distinct_values(frame.select(F.explode("_mods").alias("w")), "w")
     finally:
         frame.unpersist()
     mains = {f"type_{t.lower()}": F.array_contains("_mains", t).cast("int") for t in fc.MAIN_TYPES}

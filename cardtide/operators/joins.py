@@ -1,10 +1,8 @@
-"""Join helpers: broadcasts behind a size check, and interval (range) joins.
+"""Interval (range) joins as equi-joins on coarse time buckets.
 
-Spark has no native range join.  Against a small dimension such as a season
-calendar the natural plan is a broadcast nested-loop join; that is only safe
-while the broadcast side is provably small, so the row count is checked first.
-Beyond the bound the join is rewritten as an equi-join on coarse time buckets,
-which Spark executes as an ordinary shuffled hash or sort-merge join.
+Spark has no range join of its own: a condition on ranges alone compares every pair of
+rows.  Both sides are therefore split over the time buckets they touch and joined on
+the bucket.  Spark broadcasts a small side, such as a season calendar, by itself.
 """
 
 from __future__ import annotations
@@ -12,22 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension table (in rows) that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def bounded_row_count(df: DataFrame, limit: int) -> int:
-    """Count rows, but stop reading after ``limit + 1`` (cheap even on a large input)."""
-    return df.limit(limit + 1).count()
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
-    """Broadcast ``df`` when it has at most ``limit`` rows; return (frame, broadcast?)."""
-    if bounded_row_count(df, limit) <= limit:
-        return F.broadcast(df), True
-    return df, False
-
-
 def interval_join(
     left: DataFrame,
     right: DataFrame,
@@ -37,7 +19,6 @@ def interval_join(
     right_end: str,
     condition: Column | None,
     bucket_ms: int = 30 * 86_400_000,
-    limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Inner join of rows whose closed ranges overlap, refined by an exact ``condition``.
 
@@ -45,22 +26,13 @@ def interval_join(
     right); ``right`` rows span ``[right_start, right_end]``.  ``condition`` states the
     exact predicate over columns whose names differ between the two sides; the ranges
     only have to contain every matching pair.
-    When ``right`` is small it is broadcast.  Otherwise both sides are exploded to the
-    coarse buckets they touch and joined on the bucket; a pair is kept only in the
-    bucket holding the start of its overlap, so it is emitted once.
+    A pair is kept only in the bucket holding the start of its overlap, so it is
+    emitted once.  Buckets span the time of ``right``, which is read once for its bounds.
     """
     l_cols, r_cols = left.columns, right.columns
-    small, is_small = broadcast_if_small(right, limit)
-    if is_small:
-        cond = condition if condition is not None else F.lit(True)
-        overlap = F.col(left_start) <= F.col(right_end)
-        if left_end is not None:
-            overlap = overlap & (F.col(left_end).isNull() | (F.col(left_end) >= F.col(right_start)))
-        return left.join(small, overlap & cond, "inner")
-
     lo_hi = right.agg(F.min(right_start).alias("lo"), F.max(right_end).alias("hi")).first()
     if lo_hi is None or lo_hi["lo"] is None:
-        return left.join(F.broadcast(right), F.lit(False), "inner")
+        return left.join(right, F.lit(False), "inner")
     lo, hi = int(lo_hi["lo"]), int(lo_hi["hi"])
     bucket = F.lit(bucket_ms)
 

@@ -2,8 +2,8 @@
 
 A card's seasonal price counts towards the tournament market only in seasons in
 which its set is legal.  The legal-set list is a small dimension (a handful of
-sets per season), so it is broadcast after a row-count check; all fact-side work
-is partial aggregation.
+sets per season), so Spark broadcasts it by its size; all fact-side work is
+partial aggregation.
 """
 
 from __future__ import annotations
@@ -12,27 +12,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardtide.operators.calendar import fold_name, legal_set_keys
-from cardtide.operators.joins import broadcast_if_small
 from cardtide.operators.ticks import KEY
 
 # Prior price scale of each rarity tier, used before any seasonal mean is known.
 RARITY_PRIORS = {"mythic": 10.0, "rare": 1.5, "uncommon": 0.5, "common": 0.2}
 
-# Largest number of distinct category values (e.g. rarity tiers) brought to the driver.
-DISTINCT_VALUE_LIMIT = 1_000
 
-
-def bounded_values(df: DataFrame, col: str, limit: int = DISTINCT_VALUE_LIMIT) -> list:
-    """Sorted distinct non-NULL values of a low-cardinality column; fails beyond ``limit``."""
-    rows = df.select(col).where(F.col(col).isNotNull()).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"column {col!r} has more than {limit} distinct values")
-    return sorted(r[0] for r in rows)
+def distinct_values(df: DataFrame, col: str) -> list:
+    """Sorted distinct non-NULL values of a category column, such as rarities or type-line words."""
+    return sorted(r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().collect())
 
 
 def legal_mask(seasonal: DataFrame, season_sets: DataFrame, setname: str = "setname") -> DataFrame:
     """Add ``legal`` (set legal in that season, folded names) and ``legal_price``."""
-    legal, _ = broadcast_if_small(legal_set_keys(season_sets).withColumn("_legal", F.lit(True)))
+    legal = legal_set_keys(season_sets).withColumn("_legal", F.lit(True))
     joined = seasonal.withColumn("set_key", fold_name(setname)).join(legal, ["season", "set_key"], "left")
     is_legal = F.coalesce(F.col("_legal"), F.lit(False))
     return (
@@ -136,7 +129,6 @@ def normalize_to_market(prices: DataFrame, market: float, next_sets: int = 5, gr
     """
     target = F.lit(float(market) / float(next_sets))
     sums = prices.groupBy(group).agg(F.sum("price").alias("_sum"))
-    sums, _ = broadcast_if_small(sums)
     scaled = F.when(F.col("_sum") == 0, F.lit(floor)).otherwise(
         F.greatest(F.col("price") * target / F.col("_sum"), F.lit(floor))
     )

@@ -91,7 +91,8 @@ class CardFeaturizerModel(Model, _FeaturizerParams, DefaultParamsReadable, Defau
 
     def layout(self) -> FeatureSpec:
         raw = json.loads(self.getOrDefault(self.layoutJson))
-        return FeatureSpec(list(raw["scalars"]), [(m, k) for m, k in raw["map_keys"]])
+        # A batch's maps hold the levels seen in it; a learned level that is not there is simply not the card's.
+        return FeatureSpec(list(raw["scalars"]), [(m, k) for m, k in raw["map_keys"]], absent=0.0)
 
     def featureNames(self) -> list[str]:
         """Names of the vector's slots, in order (for importances)."""

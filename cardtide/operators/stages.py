@@ -21,7 +21,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardtide.operators.market import bounded_values
+from cardtide.operators.market import distinct_values
 
 
 class _IndicatorParams(HasInputCols):
@@ -51,7 +51,7 @@ class CategoryIndicators(Estimator, _IndicatorParams, DefaultParamsReadable, Def
     def _fit(self, dataset: DataFrame) -> "CategoryIndicatorsModel":
         levels = {}
         for c in self.getInputCols():
-            values = [str(v) for v in bounded_values(dataset, c)]
+            values = [str(v) for v in distinct_values(dataset, c)]
             levels[c] = values[:-1] if self.getOrDefault(self.dropLast) else values
         model = CategoryIndicatorsModel()
         model._set(inputCols=self.getInputCols(), dropLast=self.getOrDefault(self.dropLast), levelsJson=json.dumps(levels))

@@ -8,7 +8,6 @@ from pyspark.sql import types as T
 
 from cardtide.operators import catalog as cat
 from cardtide.operators import timeseries as ts
-from cardtide.operators.joins import broadcast_if_small
 from cardtide.operators.ticks import clean_ticks
 from cardtide.plans.market import _season_list, _wide_sql, TWA_CTE, seasonal_matrix_frame
 from cardtide.plans.seasonal import fill_recent_prices
@@ -173,7 +172,7 @@ def picks_before_after(spark: SparkSession, tables_dir: str, version: int = 2) -
         .agg(F.min("id").alias("id"))
     )
     keys = picks.select(F.col("_front").alias("cardname"), "setname").distinct()
-    small_keys, _ = broadcast_if_small(keys)
+    small_keys = keys
     ticks = clean_ticks(t.price_ticks, version).join(small_keys, ["cardname", "setname"], "left_semi")
     prices = ts.first_and_last_price(ticks, ["cardname", "setname"]).withColumnRenamed("cardname", "_front")
     return (

@@ -112,7 +112,7 @@ SELECT cardname, setname, rarity, season, twa, legal, legal_price FROM masked"""
 
 def _rarities_v2(spark: SparkSession, tables_dir: str, version: int = 2) -> list[str]:
     raw = Tables(spark, tables_dir).price_ticks.where(F.col("version") == F.lit(version))
-    return mk.bounded_values(raw, "rarity")
+    return mk.distinct_values(raw, "rarity")
 
 
 def market_size_frame(spark: SparkSession, tables_dir: str, version: int = 2) -> DataFrame:
@@ -163,7 +163,7 @@ SELECT rarity, season, sum(twa) AS total, count(*) AS cards FROM twa WHERE twa I
 
 
 def _season_list(spark: SparkSession, tables_dir: str) -> list[int]:
-    return mk.bounded_values(Tables(spark, tables_dir).seasons, "season")
+    return mk.distinct_values(Tables(spark, tables_dir).seasons, "season")
 
 
 def season_matrix(spark: SparkSession, tables_dir: str, version: int = 2) -> DataFrame:
@@ -297,7 +297,7 @@ def forecast_market(series: DataFrame, cutoff: int, next_sets: int = 5) -> float
     data = series.where(F.col("season") <= F.lit(cutoff)).select(
         F.col("season").cast("double").alias("s"), F.col("n").cast("double").alias("n"), F.col("y").cast("double").alias("y")
     )
-    levels = mk.bounded_values(data, "n")
+    levels = mk.distinct_values(data, "n")
     t = float(cutoff + 1)
     if len(levels) <= 5 and float(next_sets) in levels:
         by_n = data.groupBy("n").agg(F.avg("s").alias("ms"), F.avg("y").alias("my"))
@@ -515,7 +515,6 @@ def season_turnover(spark: SparkSession, tables_dir: str, version: int = 2) -> D
     prices are joined to the rotating sets and summed with partial aggregation.
     """
     from cardtide.operators.calendar import fold_name, legal_set_keys
-    from cardtide.operators.joins import broadcast_if_small
 
     t = Tables(spark, tables_dir)
     cal = t.seasons.select(F.col("season").cast("int").alias("season")).distinct()
@@ -527,11 +526,11 @@ def season_turnover(spark: SparkSession, tables_dir: str, version: int = 2) -> D
 
     prices = seasonal_twa_frame(spark, tables_dir, version).where(F.col("twa").isNotNull())
     prices = prices.select(F.col("season"), fold_name("setname").alias("set_key"), "twa")
-    small_in, _ = broadcast_if_small(entering)
+    small_in = entering
     value_in = prices.join(small_in, ["season", "set_key"], "inner").groupBy("season").agg(
         F.sum("twa").alias("value_in")
     )
-    shifted_out, _ = broadcast_if_small(leaving.select((F.col("season") - 1).alias("season"), "set_key", F.col("season").alias("_s")))
+    shifted_out = leaving.select((F.col("season") - 1).alias("season"), "set_key", F.col("season").alias("_s"))
     value_out = (
         prices.join(shifted_out, ["season", "set_key"], "inner")
         .groupBy(F.col("_s").alias("season"))

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from cardtide.operators import evaluation as ev
 from cardtide.operators import models as ml
 from cardtide.operators.features import card_feature_table
-from cardtide.operators.joins import broadcast_if_small
-from cardtide.operators.market import bounded_values
+from cardtide.operators.market import distinct_values
 from cardtide.operators.ticks import clean_ticks
 from cardtide.plans.market import masked_prices, seasonal_twa_frame
 from cardtide.plans.sql_fragments import labelled_ctes, twa_sql
@@ -85,7 +84,7 @@ def temporal_holdout(spark: SparkSession, tables_dir: str, holdout_set: str | No
     h_date = sets.where(F.col("setname") == F.lit(holdout_set)).select("released_at").first()
     if h_date is None or h_date[0] is None:
         raise ValueError(f"set {holdout_set!r} has no release date")
-    dated, _ = broadcast_if_small(sets.where(F.col("released_at").isNotNull()))
+    dated = sets.where(F.col("released_at").isNotNull())
     rows = twa.join(dated, "setname", "inner")
     role = F.when((F.col("setname") == F.lit(holdout_set)) & (F.col("season") == F.lit(season + 1)), "test").when(
         (F.col("released_at") < F.lit(h_date[0])) & (F.col("season") <= F.lit(season)), "train"
@@ -294,7 +293,7 @@ def default_normalizer_cutoff(spark: SparkSession, tables_dir: str) -> int:
 
     keys = legal_set_keys(Tables(spark, tables_dir).season_sets)
     firsts = keys.groupBy("set_key").agg(F.min("season").alias("first"))
-    seasons = bounded_values(firsts.where(F.col("first") > 1), "first")
+    seasons = distinct_values(firsts.where(F.col("first") > 1), "first")
     if not seasons:
         raise ValueError("no set becomes legal after the first season")
     return int(seasons[-1]) - 1
@@ -326,7 +325,8 @@ def market_normalized_gbt(
     powered = mk.to_power(train_prices, scales).where(F.col("price_power") > 0)
 
     feats = card_feature_table(t.cards).cache()
-    spec = ml.feature_spec(feats)
+    # Power is rarity-neutral: the model does not see the rarity.
+    spec = ml.feature_spec(feats).without("rarity_")
     catalog = landed_catalog(t.cards).select("id", "cardname", "setname", "rarity")
     key_ids = catalog.groupBy("cardname", "setname").agg(F.min("id").alias("id"))
     train = powered.join(key_ids, ["cardname", "setname"], "inner").join(feats, "id", "inner").withColumn(
@@ -336,7 +336,7 @@ def market_normalized_gbt(
 
     legal = legal_set_keys(t.season_sets)
     first_legal = legal.groupBy("set_key").agg(F.min("season").alias("first")).where(F.col("first") == F.lit(c + 1))
-    first_small, _ = broadcast_if_small(first_legal)
+    first_small = first_legal
     new_cards = catalog.withColumn("set_key", fold_name("setname")).join(first_small, "set_key", "left_semi")
     scored = ml.predict(model, new_cards.join(feats, "id", "inner"), spec, ["id", "cardname", "setname", "rarity"])
     mythic = scales.where(F.col("rarity") == "mythic").first()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardtide.functions.prices import epoch_ms_from_text, utc_year, valid_price
 from cardtide.operators import timeseries as ts
-from cardtide.operators.features import card_feature_table
+from cardtide.operators.features import card_feature_table, creature_features
 from cardtide.operators.ticks import clean_ticks
 from cardtide.plans.models import labelled
 from cardtide.plans.seasonal import _calendar
@@ -86,7 +86,10 @@ PAIR_FEATURES = ["y", "cmc", "avg_pt", "blocks", "activated", "triggered", "mana
 
 def feature_pair_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation and pair count for every pair of price and card features, in one aggregation."""
-    feats = card_feature_table(Tables(spark, tables_dir).cards).select("id", *PAIR_FEATURES[1:])
+    cards = Tables(spark, tables_dir).cards
+    # The feature table fills missing creature measures with 0; here they stay missing.
+    feats = card_feature_table(cards).select("id", *(c for c in PAIR_FEATURES[1:] if c != "avg_pt"))
+    feats = feats.join(creature_features(cards).select("id", "avg_pt"), "id")
     data = labelled(spark, tables_dir).select("id", "y").join(feats, "id", "inner")
     pairs = list(combinations(sorted(PAIR_FEATURES), 2))
     aggs = []
@@ -132,7 +135,7 @@ FROM d"""
     return f"""WITH {labelled_ctes(2)},
 {FEATURE_BASE_CTE},
 fv AS (
-  SELECT id, cmc, CASE WHEN pt_type = 'static' THEN (p + t) / 2.0 ELSE 0.0 END AS avg_pt,
+  SELECT id, cmc, CASE WHEN pt_type = 'static' THEN (p + t) / 2.0 END AS avg_pt,
     len(regexp_split_to_array(txt, '\\r*\\n')) AS blocks, len(regexp_extract_all(txt, ':')) AS activated,
     len(regexp_extract_all(txt, 'When|At|As')) AS triggered,
     CASE WHEN mana_cost IS NULL OR (regexp_full_match(mana_cost, '\\{{[^{{}}]*\\}}') AND NOT regexp_full_match(mana_cost, '\\{{[WUBRG]\\}}'))

@@ -62,9 +62,10 @@ GROUP BY ALL"""
 
 
 def most_ticked_card(ticks: DataFrame) -> tuple[str, str] | None:
-    """The (cardname, setname) with the most ticks; ties go to the smallest names."""
+    """The (cardname, setname) with the most distinct ticks; ties go to the smallest names."""
     row = (
-        ticks.groupBy("cardname", "setname")
+        ticks.distinct()
+        .groupBy("cardname", "setname")
         .agg(F.count(F.lit(1)).alias("n"))
         .orderBy(F.desc("n"), "cardname", "setname")
         .first()

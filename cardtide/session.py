@@ -38,11 +38,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
     On a cluster ``spark.checkpoint.dir`` names a shared folder that survives the
     loss of an executor; it is read, never overridden.  A single-machine session
-    without one (tests, a laptop) gets a fresh folder of its own.
+    without one (tests, a laptop) gets a fresh folder of its own; a cluster session
+    without one is an error.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
+    if not current and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder that the driver and all executors share")
     if not current:
         current = tempfile.mkdtemp(prefix="cardtide-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)

@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardtide.operators.market import bounded_values
+from cardtide.operators.market import distinct_values
 
 BUCKETS = 64
 MARKER = "_marker"
@@ -101,7 +101,7 @@ def maintain(
         reduced = reduce_batch(batch) if reduce_batch is not None else batch
         keyed = reduced.withColumn("bucket", key_bucket(bucket_cols, buckets)).cache()
         try:
-            touched = bounded_values(keyed, "bucket", buckets)
+            touched = distinct_values(keyed, "bucket")
             if not touched:
                 return
             append_batch(keyed, store, batch_id)

@@ -23,12 +23,9 @@ from cardtide.streaming.incremental import maintain, read_result
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
     """A file stream over ``<tables_dir>/<name>.parquet`` (a file or a folder of files)."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(tables_dir)
-    )
+    # As a pattern, the path may name a single file as well as a folder.
+    path = f"{tables_dir.rstrip('/')}/{name[:-1]}[{name[-1]}].parquet"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def _state_dir(spark: SparkSession, name: str, state_dir: str | None) -> str:

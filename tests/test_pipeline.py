@@ -57,18 +57,14 @@ def test_scoring_without_price_has_no_label(spark, split):
     assert "label" not in out.columns and "y" not in out.columns
 
 
-def test_absent_learned_level_is_minus_one(spark, split):
+def test_card_has_the_same_features_alone_and_in_a_batch(spark, split):
     train, test = split
     model = CardFeaturizer().fit(train)
-    names = model.featureNames()
-    levels = [n for n in names if n.startswith("rarity_")]
-    assert levels
-    only = test.where(F.col("rarity") == "common").limit(5)
-    v = model.transform(only).select(vector_to_array("features").alias("v")).collect()
-    for lvl in levels:
-        i = names.index(lvl)
-        expected = 1.0 if lvl == "rarity_common" else -1.0
-        assert all(r["v"][i] == expected for r in v)
+    cards = [r["id"] for r in test.select("id").distinct().orderBy("id").limit(3).collect()]
+    batch = {r["id"]: r["features"] for r in model.transform(test).where(F.col("id").isin(cards)).collect()}
+    for card in cards:
+        alone = model.transform(test.where(F.col("id") == card)).first()
+        assert alone["features"] == batch[card]
 
 
 def test_pipeline_round_trip_and_price_mapping(spark, split):
