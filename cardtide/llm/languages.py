@@ -64,7 +64,7 @@ class LanguageModel:
 
 def _presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        cells = pa.array([x.astype(np.int32) for x in presence_cells(batch.column("text"))], pa.list_(pa.int32()))
+        cells = pa.array([x.astype(np.int32).tobytes() for x in presence_cells(batch.column("text"))], pa.binary())
         yield pa.RecordBatch.from_arrays([batch.column("lang"), cells], names=["lang", "cells"])
 
 
@@ -92,26 +92,28 @@ def fit_languages(
     texts = labelled.select(F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("copy"), F.col(text_col).alias("text"))
     sample = texts.join(F.broadcast(chosen.select("lang", "copy").distinct()), ["lang", "copy"])
     sample = sample.groupBy("lang", "copy").agg(F.first("text").alias("text")).select("lang", "text")
-    rows = sorted((r.lang, r.cells) for r in sample.mapInArrow(_presence, "lang string, cells array<int>").collect())
+    rows = sorted((r.lang, r.cells) for r in sample.mapInArrow(_presence, "lang string, cells binary").collect())
     languages = sorted({lang for lang, _ in rows})
     if not languages:
         return LanguageModel([], np.zeros((CELLS, 0), np.float32), np.zeros(0))
-    present = np.zeros((len(rows), CELLS), np.float32)
-    for i, (_, cells) in enumerate(rows):
-        present[i, cells] = 1 / np.sqrt(max(1, len(cells)))
+    cells = [np.frombuffer(bytes(row), np.int32) for _, row in rows]
     label = np.searchsorted(languages, [lang for lang, _ in rows])
     place = np.zeros(len(rows))
     for k in range(len(languages)):
         place[label == k] = np.arange((label == k).sum())
-    marks = present[np.lexsort((label, place))[:landmarks]]
+    chosen_marks = np.lexsort((label, place))[:landmarks]
+    marks = np.zeros((CELLS, len(chosen_marks)), np.float32)
+    for k, i in enumerate(chosen_marks):
+        marks[cells[i], k] = 1 / np.sqrt(max(1, len(cells[i])))
     # Nyström features of a text x: K(x, landmarks) K(landmarks, landmarks)^(-1/2).
-    values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
+    values, vectors = np.linalg.eigh((marks.T @ marks).astype(np.float64))
     root = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
-    features = (present @ marks.T) @ root
+    kernel = np.array([marks[x].sum(axis=0) / np.sqrt(max(1, len(x))) for x in cells])
+    features = kernel @ root
     features = np.column_stack([features, np.ones(len(rows))])
     system = features.T @ features + ridge * len(rows) / len(languages) * np.eye(features.shape[1])
     solution = np.linalg.solve(system, features.T @ (label[:, None] == np.arange(len(languages))))
-    weights = marks.T @ (root @ solution[:-1])
+    weights = marks @ (root @ solution[:-1])
     return LanguageModel(languages, weights.astype(np.float32), solution[-1])
 
 
