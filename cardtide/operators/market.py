@@ -8,7 +8,7 @@ partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardtide.operators.calendar import fold_name, legal_set_keys
@@ -49,8 +49,9 @@ def market_size(masked: DataFrame, seasons: DataFrame, rarities: list[str]) -> D
     per = masked.where(F.col("legal") & F.col("twa").isNotNull()).groupBy("season", "rarity").agg(
         F.sum("twa").alias("_m")
     )
-    total = per.groupBy("season").agg(F.sum("_m").alias("_m")).withColumn("rarity", F.lit(None).cast("string"))
-    sums = per.unionByName(total)
+    # Each sum counts for its rarity and for the total, so the prices are computed once.
+    both = F.explode(F.array("rarity", F.lit(None).cast("string"))).alias("rarity")
+    sums = per.select("season", both, "_m").groupBy("season", "rarity").agg(F.sum("_m").alias("_m"))
     cal = seasons.select(F.col("season").cast("int").alias("season")).distinct()
     grid = with_constant_list(cal, "rarity", rarities).unionByName(cal.withColumn("rarity", F.lit(None).cast("string")))
     return grid.join(sums, grid["season"].eqNullSafe(sums["season"]) & grid["rarity"].eqNullSafe(sums["rarity"]), "left").select(
@@ -139,7 +140,3 @@ def pivot_seasons(seasonal: DataFrame, seasons: list[int], value: str, key: list
     """Wide table: one row per key, column ``s<N>`` holding season N's value."""
     wide = seasonal.groupBy(*key).pivot("season", seasons).agg(F.first(value))
     return wide.select(*key, *[F.col(str(s)).cast("double").alias(f"s{s}") for s in seasons])
-
-
-def season_columns(n: int) -> list[Column]:
-    return [F.col(f"s{i}") for i in range(1, n + 1)]

@@ -98,6 +98,18 @@ def season_weighted_average(
     Each clipped segment is one pair of points, so the mean is a single
     aggregation over segment-season pairs; no bookend rows are materialized.
     """
+    return (
+        season_pairs(segments, calendar, method, key, quantum_ms)
+        .groupBy(*key, "season")
+        .agg(F.sum(F.col("w") * F.col("v")).alias("_sv"), F.sum("w").alias("_sw"))
+        .select(*key, "season", F.try_divide(F.col("_sv"), F.col("_sw")).alias("twa"))
+    )
+
+
+def season_pairs(
+    segments: DataFrame, calendar: DataFrame, method: str, key: list[str] = KEY, quantum_ms: int = WEIGHT_QUANTUM_MS
+) -> DataFrame:
+    """Pairs of consecutive points per key and season: weight ``w`` and value ``v``."""
     if method not in ("trapezoid", "step"):
         raise ValueError(f"unknown method {method!r}")
     j = season_segments(segments, calendar)
@@ -106,15 +118,28 @@ def season_weighted_average(
     w = F.floor((end - start) / F.lit(quantum_ms)).cast("bigint")
     if method == "trapezoid":
         p_end = F.when(F.col("next_ts_ms") < F.col("_E"), F.col("next_price")).otherwise(F.col("price"))
-        val = w * (F.col("price") + p_end) / F.lit(2.0)
+        value = (F.col("price") + p_end) / F.lit(2.0)
     else:
-        val = w * F.col("price")
-    return (
-        j.select(*key, "season", w.alias("_w"), val.alias("_v"))
-        .groupBy(*key, "season")
-        .agg(F.sum("_v").alias("_sv"), F.sum("_w").alias("_sw"))
-        .select(*key, "season", F.try_divide(F.col("_sv"), F.col("_sw")).alias("twa"))
+        value = F.col("price")
+    return j.select(*key, "season", w.alias("w"), value.alias("v"))
+
+
+def season_volatility(segments: DataFrame, calendar: DataFrame, key: list[str] = KEY) -> DataFrame:
+    """Time-weighted mean and standard deviation of the price per key and season.
+
+    Weights are first summed per distinct value, so what is joined to the means is
+    bounded by the price grid and not by the ticks of a hot card.  Deviations below
+    1e-6 are rounding and count as 0.
+    """
+    values = season_pairs(segments, calendar, "trapezoid", key).groupBy(*key, "season", "v").agg(F.sum("w").alias("w"))
+    means = values.groupBy(*key, "season").agg(
+        F.try_divide(F.sum(F.col("w") * F.col("v")), F.sum("w")).alias("twa")
+    )
+    off = F.col("v") - F.col("twa")
+    spread = values.join(means, [*key, "season"]).groupBy(*key, "season", "twa").agg(
+        F.sqrt(F.try_divide(F.sum(F.col("w") * off * off), F.sum("w"))).alias("_sd")
     )
+    return spread.select(*key, "season", "twa", F.when(F.col("_sd") < 1e-6, 0.0).otherwise(F.col("_sd")).alias("volatility"))
 
 
 def price_moves(segments: DataFrame, min_change: float, key: list[str] = KEY) -> DataFrame:
@@ -262,6 +287,7 @@ __all__ = [
     "price_moves",
     "recent_price",
     "season_mean",
+    "season_volatility",
     "season_weighted_average",
     "segments_with_duration",
     "tick_segments",

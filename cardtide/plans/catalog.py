@@ -143,8 +143,8 @@ def recent_prices_frame(spark: SparkSession, tables_dir: str, version: int = 2)
 def write_recent_prices(spark: SparkSession, tables_dir: str, out_dir: str | None = None, version: int = 2) -> DataFrame:
     """Catalog joined to each card's latest prices, written as CSV per rarity and read back."""
     path = f"{(out_dir or work_dir(spark, 'recent-prices')).rstrip('/')}/version={version}"
-    sinks.write_csv_by(recent_prices_frame(spark, tables_dir, version), path, "rarity")
-    return sinks.read_csv_outputs(spark, path, RECENT_PRICE_SCHEMA, "rarity")
+    written = sinks.write_csv_by(recent_prices_frame(spark, tables_dir, version), path, "rarity")
+    return sinks.read_csv_outputs(spark, written, RECENT_PRICE_SCHEMA, "rarity")
 
 
 WRITE_RECENT_PRICES_SQL = f"""WITH {clean_ticks_cte(2)},

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import warnings
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardtide.operators import calendar as calendar_ops
 from cardtide.operators import market as mk
 from cardtide.operators import timeseries as ts
+from cardtide.operators.calendar import fold_name, legal_set_keys
 from cardtide.operators.ticks import KEY, clean_ticks
 from cardtide.plans.seasonal import _calendar, _ticks, seasonal_twa_frame
 from cardtide.plans.sql_fragments import CALENDAR_CTE, clean_ticks_cte, twa_sql
@@ -205,12 +206,10 @@ def matrix_schema(seasons: list[int]) -> T.StructType:
 def refresh_seasonal_averages(spark: SparkSession, tables_dir: str, out_dir: str, version: int = 2) -> str:
     """Write the seasonal matrix of one version as CSV, one output per rarity; returns its folder.
 
-    Only the partitions of this version's rarities are replaced, so a rerun
-    overwrites the previous refresh and leaves other versions alone.
+    The refresh is a new snapshot, which takes the place of the version's previous one.
     """
     path = f"{out_dir.rstrip('/')}/version={version}"
-    sinks.write_csv_by(seasonal_matrix_frame(spark, tables_dir, version), path, "rarity")
-    return path
+    return sinks.write_csv_by(seasonal_matrix_frame(spark, tables_dir, version), path, "rarity")
 
 
 def write_seasonal_averages(spark: SparkSession, tables_dir: str, out_dir: str | None = None, version: int = 2) -> DataFrame:
@@ -450,8 +449,6 @@ def season_returns(spark: SparkSession, tables_dir: str, version: int = 2) -> Da
     had a price, that price, and the relative change.  The window runs over one
     row per card and season, so a card's partition is bounded by the calendar.
     """
-    from pyspark.sql import Window
-
     twa = seasonal_twa_frame(spark, tables_dir, version).where(F.col("twa").isNotNull())
     w = Window.partitionBy(*KEY).orderBy("season")
     prev = F.lag("twa").over(w)
@@ -483,11 +480,15 @@ def rotation_effect(spark: SparkSession, tables_dir: str, version: int = 2) -> D
     averaged per rarity and season.
     """
     masked = masked_prices(spark, tables_dir, version).where(F.col("twa").isNotNull())
-    before = masked.where(F.col("legal")).select(
-        *KEY, (F.col("season") + 1).alias("season"), F.col("twa").alias("before")
+    # One row per card and season, so a card's partition is bounded by the calendar.
+    w = Window.partitionBy(*KEY).orderBy("season")
+    last = F.lag(F.struct("season", "legal", "twa")).over(w)
+    pairs = (
+        masked.withColumn("last", last)
+        .where((F.col("last.season") == F.col("season") - 1) & F.col("last.legal") & ~F.col("legal"))
+        .select("rarity", "season", F.col("last.twa").alias("before"), F.col("twa").alias("after"))
+        .where(F.col("before") != 0)
     )
-    after = masked.where(~F.col("legal")).select(*KEY, "season", F.col("twa").alias("after"))
-    pairs = before.join(after, [*KEY, "season"], "inner").where(F.col("before") != 0)
     return pairs.groupBy("rarity", "season").agg(
         F.count(F.lit(1)).cast("bigint").alias("cards"),
         F.avg((F.col("after") - F.col("before")) / F.col("before")).alias("mean_change"),
@@ -514,8 +515,6 @@ def season_turnover(spark: SparkSession, tables_dir: str, version: int = 2) -> D
     cards (0 when none).  Legality lists and the calendar are small; the seasonal
     prices are joined to the rotating sets and summed with partial aggregation.
     """
-    from cardtide.operators.calendar import fold_name, legal_set_keys
-
     t = Tables(spark, tables_dir)
     cal = t.seasons.select(F.col("season").cast("int").alias("season")).distinct()
     pairs = cal.join(cal.select((F.col("season") + 1).alias("season")), "season", "inner")
@@ -526,15 +525,14 @@ def season_turnover(spark: SparkSession, tables_dir: str, version: int = 2) -> D
 
     prices = seasonal_twa_frame(spark, tables_dir, version).where(F.col("twa").isNotNull())
     prices = prices.select(F.col("season"), fold_name("setname").alias("set_key"), "twa")
-    small_in = entering
-    value_in = prices.join(small_in, ["season", "set_key"], "inner").groupBy("season").agg(
-        F.sum("twa").alias("value_in")
+    # An entering set counts with its prices in this season, a leaving one with those before.
+    moves = entering.select("season", "set_key", F.col("season").alias("_s"), F.lit(True).alias("_in")).unionByName(
+        leaving.select((F.col("season") - 1).alias("season"), "set_key", F.col("season").alias("_s"), F.lit(False).alias("_in"))
     )
-    shifted_out = leaving.select((F.col("season") - 1).alias("season"), "set_key", F.col("season").alias("_s"))
-    value_out = (
-        prices.join(shifted_out, ["season", "set_key"], "inner")
+    values = (
+        prices.join(moves, ["season", "set_key"], "inner")
         .groupBy(F.col("_s").alias("season"))
-        .agg(F.sum("twa").alias("value_out"))
+        .agg(F.sum(F.when(F.col("_in"), F.col("twa"))).alias("value_in"), F.sum(F.when(~F.col("_in"), F.col("twa"))).alias("value_out"))
     )
     sets_in = entering.groupBy("season").agg(F.sort_array(F.collect_list("set_key")).alias("sets_in"))
     sets_out = leaving.groupBy("season").agg(F.sort_array(F.collect_list("set_key")).alias("sets_out"))
@@ -542,8 +540,7 @@ def season_turnover(spark: SparkSession, tables_dir: str, version: int = 2) -> D
     return (
         pairs.join(sets_in, "season", "left")
         .join(sets_out, "season", "left")
-        .join(value_in, "season", "left")
-        .join(value_out, "season", "left")
+        .join(values, "season", "left")
         .select(
             "season",
             F.coalesce("sets_in", empty).alias("sets_in"),
@@ -584,3 +581,33 @@ SELECT p.season,
   coalesce((SELECT v FROM vin WHERE vin.season = p.season), 0.0) AS value_in,
   coalesce((SELECT v FROM vout WHERE vout.season = p.season), 0.0) AS value_out
 FROM pairs p"""
+
+
+def set_price_index(spark: SparkSession, tables_dir: str, version: int = 2) -> DataFrame:
+    """Each set's summed seasonal price, relative to the season in which the set first became legal.
+
+    Sets that were never legal have no row; the index is missing where the set has no
+    price, or a total of 0, in its first legal season.
+    """
+    first_legal = legal_set_keys(Tables(spark, tables_dir).season_sets).groupBy("set_key").agg(F.min("season").alias("base_season"))
+    totals = (
+        seasonal_twa_frame(spark, tables_dir, version)
+        .where(F.col("twa").isNotNull())
+        .groupBy("setname", "season")
+        .agg(F.sum("twa").alias("total"))
+    )
+    based = totals.withColumn("set_key", fold_name("setname")).join(first_legal, "set_key")
+    # One row per set and season.
+    base = F.max(F.when(F.col("season") == F.col("base_season"), F.col("total"))).over(Window.partitionBy("setname"))
+    return based.withColumn("_base", base).select(
+        "setname", "season", "base_season", "total",
+        F.when(F.col("_base") != 0, F.col("total") / F.col("_base")).alias("price_index"),
+    )
+
+
+SET_PRICE_INDEX_SQL = f"""WITH {TWA_CTE},
+base AS (SELECT lower(trim(setname)) AS k, min(season) AS base_season FROM season_sets GROUP BY 1),
+totals AS (SELECT setname, season, sum(twa) AS total FROM twa WHERE twa IS NOT NULL GROUP BY ALL)
+SELECT t.setname, t.season, b.base_season, t.total,
+  t.total / nullif((SELECT o.total FROM totals o WHERE o.setname = t.setname AND o.season = b.base_season), 0) AS price_index
+FROM totals t JOIN base b ON b.k = lower(trim(t.setname))"""

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardtide.functions.cards import creature_columns
 from cardtide.functions.prices import epoch_ms_from_text, utc_year, valid_price
 from cardtide.operators import timeseries as ts
 from cardtide.operators.features import card_feature_table, creature_features
 from cardtide.operators.ticks import clean_ticks
+from cardtide.plans.features import FEATURE_BASE_CTE
 from cardtide.plans.models import labelled
 from cardtide.plans.seasonal import _calendar
+from cardtide.plans.sql_fragments import labelled_ctes
 from cardtide.sources.tables import Tables
 
 # Relative accuracy of approximate quantiles: 1 / 10000 of the group size.
@@ -117,9 +120,6 @@ def feature_pair_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _pair_sql() -> str:
-    from cardtide.plans.features import FEATURE_BASE_CTE
-    from cardtide.plans.sql_fragments import labelled_ctes
-
     pairs = list(combinations(sorted(PAIR_FEATURES), 2))
     selects = []
     for a, b in pairs:
@@ -147,3 +147,65 @@ d AS (SELECT l.y, fv.* FROM labelled l JOIN fv USING (id))
 
 
 FEATURE_PAIR_STATS_SQL = _pair_sql()
+
+
+def log_price_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cards per rarity and bin of ``ln(price + 1)``, 0.1 wide, with their share of the rarity."""
+    bin_ = F.floor(F.log(F.col("y") + 1) * 10).cast("int")
+    counts = labelled(spark, tables_dir).groupBy("rarity", bin_.alias("bin")).agg(F.count("*").alias("cards"))
+    # One row per rarity and bin.
+    total = F.sum("cards").over(Window.partitionBy("rarity"))
+    return counts.select("rarity", "bin", (F.col("bin") / 10).alias("lower"), "cards", (F.col("cards") / total).alias("share"))
+
+
+LOG_PRICE_DISTRIBUTION_SQL = f"""WITH {labelled_ctes(2)},
+b AS (SELECT rarity, floor(ln(y + 1) * 10)::INTEGER AS bin, count(*) AS cards FROM labelled GROUP BY ALL)
+SELECT rarity, bin, bin / 10.0 AS lower, cards, cards / sum(cards) OVER (PARTITION BY rarity) AS share FROM b"""
+
+
+# Measures of the joint price, cost and creature counts.
+GRID_FEATURES = ["avg_pt", "cmc", "cmc_per_avg_pt", "power", "price", "pt_ratio", "toughness"]
+
+
+def feature_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cards per rarity on a grid over every pair of price, cost and creature measures.
+
+    Cells are 0.1 wide for the price, taken as ``ln(price + 1)``, and 0.5 for the others.
+    A card counts for the pairs of which it has both measures.
+    """
+    creature = creature_columns()
+    static = creature["pt_type"] == "static"
+    values = {
+        "price": F.log(F.col("y") + 1) * 5,
+        "cmc": F.col("cmc"),
+        "power": F.when(static, creature["power_n"]),
+        "toughness": F.when(static, creature["toughness_n"]),
+        **{c: creature[c] for c in ("pt_ratio", "avg_pt", "cmc_per_avg_pt")},
+    }
+    cells = labelled(spark, tables_dir).select("rarity", *(F.floor(v * 2).cast("int").alias(c) for c, v in values.items()))
+    pairs = [
+        F.when(
+            F.col(a).isNotNull() & F.col(b).isNotNull(),
+            F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), F.col(a).alias("cell_a"), F.col(b).alias("cell_b")),
+        )
+        for a, b in combinations(GRID_FEATURES, 2)
+    ]
+    rows = cells.select("rarity", F.explode(F.array_compact(F.array(*pairs))).alias("p")).select("rarity", "p.*")
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("cards"))
+
+
+_GRID_ROWS = " UNION ALL ".join(
+    f"SELECT rarity, '{a}' AS feature_a, '{b}' AS feature_b, {a} AS cell_a, {b} AS cell_b FROM m WHERE {a} IS NOT NULL AND {b} IS NOT NULL"
+    for a, b in combinations(GRID_FEATURES, 2)
+)
+FEATURE_PAIR_COUNTS_SQL = f"""WITH {labelled_ctes(2)},
+{FEATURE_BASE_CTE},
+m AS (
+  SELECT l.rarity, floor(ln(l.y + 1) * 10)::INTEGER AS price, floor(cmc * 2)::INTEGER AS cmc,
+    CASE WHEN pt_type = 'static' THEN p * 2 END AS power, CASE WHEN pt_type = 'static' THEN t * 2 END AS toughness,
+    CASE WHEN pt_type = 'static' AND t <> 0 THEN floor(2.0 * p / t)::INTEGER END AS pt_ratio,
+    CASE WHEN pt_type = 'static' THEN p + t END AS avg_pt,
+    CASE WHEN pt_type = 'static' AND p + t <> 0 THEN floor(cmc / ((p + t) / 2.0) * 2)::INTEGER END AS cmc_per_avg_pt
+  FROM labelled l JOIN feat USING (id)
+)
+SELECT *, count(*) AS cards FROM ({_GRID_ROWS}) GROUP BY ALL"""

@@ -105,6 +105,24 @@ SELECT rarity, season,
 FROM paired GROUP BY rarity, season"""
 
 
+def price_volatility(spark: SparkSession, tables_dir: str, version: int = 2) -> DataFrame:
+    """How much each card's price swings within each season, around its time-weighted mean."""
+    segs = ts.tick_segments(_ticks(spark, tables_dir, version))
+    return ts.season_volatility(segs, _calendar(spark, tables_dir))
+
+
+PRICE_VOLATILITY_SQL = f"""WITH {clean_ticks_cte(2)},
+{CALENDAR_CTE},
+{TWA_POINTS_CTES},
+pairs AS (SELECT cardname, setname, rarity, season, (nts - ts_ms) // 86400 AS w, (price + np) / 2.0 AS v FROM paired),
+means AS (SELECT cardname, setname, rarity, season, sum(w * v) / nullif(sum(w), 0) AS twa FROM pairs GROUP BY ALL),
+spread AS (
+  SELECT cardname, setname, rarity, season, twa, sqrt(sum(w * (v - twa) * (v - twa)) / nullif(sum(w), 0)) AS sd
+  FROM pairs JOIN means USING (cardname, setname, rarity, season) GROUP BY ALL
+)
+SELECT cardname, setname, rarity, season, twa, CASE WHEN sd < 1e-6 THEN 0.0 ELSE sd END AS volatility FROM spread"""
+
+
 def asof_bookends(spark: SparkSession, tables_dir: str, version: int = 2) -> DataFrame:
     """Price in force just before every season boundary, per card, with unlimited lookback."""
     segs = ts.tick_segments(_ticks(spark, tables_dir, version))

@@ -30,7 +30,7 @@ CALENDAR_CTE = """cal AS (
 )"""
 
 # Points of a time-weighted mean per key and season: bookends at B and E (latest
-# earlier tick, highest price on ties) and ticks in [B, E]; distinct; ordered by
+# earlier tick, highest price on ties) and distinct ticks in [B, E]; ordered by
 # time, bookend first, then price.
 TWA_POINTS_CTES = """bounds AS (
   SELECT season, b AS bound FROM cal UNION ALL SELECT season, e AS bound FROM cal
@@ -46,11 +46,7 @@ inside AS (
   FROM ticks t JOIN cal c ON t.ts_ms BETWEEN c.b AND c.e
 ),
 points AS (
-  SELECT p.*, CASE WHEN EXISTS (
-           SELECT 1 FROM bookends k
-           WHERE k.cardname = p.cardname AND k.setname = p.setname AND k.rarity = p.rarity
-             AND k.season = p.season AND k.ts_ms = p.ts_ms AND k.price = p.price) THEN 0 ELSE 1 END AS tick_rank
-  FROM (SELECT * FROM bookends UNION SELECT * FROM inside) p
+  SELECT *, 0 AS tick_rank FROM bookends UNION ALL SELECT *, 1 AS tick_rank FROM inside
 ),
 paired AS (
   SELECT cardname, setname, rarity, season, ts_ms, price,

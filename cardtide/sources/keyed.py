@@ -14,41 +14,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardtide.operators.ingest import latest_pages
-
-PREFIX = "snapshot="
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def snapshot_numbers(spark: SparkSession, table: str, committed_only: bool = True) -> list[int]:
-    """Numbers of the table's snapshot folders (only committed ones by default), ascending."""
-    root, fs = _fs(spark, table)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(PREFIX):
-            marker, _ = _fs(spark, f"{table}/{name}/_SUCCESS")
-            if not committed_only or fs.exists(marker):
-                out.append(int(name[len(PREFIX):]))
-    return sorted(out)
-
+from cardtide.sources.snapshots import next_snapshot, snapshot_numbers, snapshot_path
 
 def committed_snapshots(spark: SparkSession, table: str) -> list[int]:
     """Numbers of the committed snapshots of a table, ascending."""
-    return snapshot_numbers(spark, table, committed_only=True)
+    return snapshot_numbers(spark, table)
 
 
 def read_latest(spark: SparkSession, table: str) -> DataFrame | None:
     snaps = committed_snapshots(spark, table)
     if not snaps:
         return None
-    return spark.read.parquet(f"{table}/{PREFIX}{snaps[-1]:06d}")
+    return spark.read.parquet(snapshot_path(table, snaps[-1]))
 
 
 def merge_latest(spark: SparkSession, table: str, fetches: DataFrame) -> int:
@@ -58,9 +35,6 @@ def merge_latest(spark: SparkSession, table: str, fetches: DataFrame) -> int:
     combined = batch if current is None else current.select(*batch.columns).unionByName(batch)
     # A fetch already merged arrives again on a rerun; one copy of each fetch is kept.
     combined = combined.dropDuplicates(["url", "page_id"])
-    # The next number follows every folder present, committed or not, so a folder
-    # left by a stopped merge is never written over.
-    taken = snapshot_numbers(spark, table, committed_only=False)
-    nxt = (taken[-1] + 1) if taken else 1
-    latest_pages(combined).write.mode("errorifexists").parquet(f"{table}/{PREFIX}{nxt:06d}")
+    nxt = next_snapshot(spark, table)
+    latest_pages(combined).write.mode("errorifexists").parquet(snapshot_path(table, nxt))
     return nxt

@@ -1,11 +1,11 @@
-"""Sinks: per-rarity CSV outputs, the partitioned tick store and keyed tables.
+"""Sinks: per-rarity CSV refreshes and the partitioned tick store.
 
-Writers replace only what they own: partition overwrite is dynamic, so a rerun of
-one version or rarity rewrites that partition and leaves the others alone, and a
-rerun after a failure converges to the same files.  Rows are rebalanced on the
-partition columns before a partitioned write, so each partition gets a few files
-of a useful size rather than one small file per task; adaptive execution splits a
-partition that is much larger than the rest (one rarity holding most rows).
+A refresh is written as a new snapshot, so it replaces the previous one as a whole: a
+rarity that no longer occurs leaves nothing behind.  The tick store only grows.  Rows
+are rebalanced on the partition columns before a partitioned write, so each partition
+gets a few files of a useful size rather than one small file per task; adaptive
+execution splits a partition that is much larger than the rest (one rarity holding
+most rows).
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardtide.sources.snapshots import next_snapshot, snapshot_path
+
 CSV_OPTIONS = {
     "header": "true",
     # Keep names exactly as stored, including leading or trailing spaces.
@@ -37,17 +39,12 @@ def nested_to_json(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv_by(df: DataFrame, path: str, partition_col: str = "rarity") -> None:
-    """Write one CSV output per value of ``partition_col``, each with a header."""
-    (
-        nested_to_json(df)
-        .hint("rebalance", partition_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .options(**CSV_OPTIONS)
-        .partitionBy(partition_col)
-        .csv(path)
-    )
+def write_csv_by(df: DataFrame, path: str, partition_col: str = "rarity") -> str:
+    """Write a new snapshot under ``path``, one CSV output with a header per value of ``partition_col``; returns its folder."""
+    snapshot = snapshot_path(path, next_snapshot(df.sparkSession, path))
+    rows = nested_to_json(df).hint("rebalance", partition_col)
+    rows.write.mode("errorifexists").options(**CSV_OPTIONS).partitionBy(partition_col).csv(snapshot)
+    return snapshot
 
 
 def read_csv_outputs(
@@ -68,14 +65,3 @@ def read_csv_outputs(
 
 def append_partitioned_parquet(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     df.hint("rebalance", *partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
-
-
-def overwrite_partitions_parquet(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Replace exactly the partitions present in ``df``; others stay untouched."""
-    (
-        df.hint("rebalance", *partition_cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )

@@ -35,8 +35,8 @@ def test_catalog_json_pages_round_trip(spark):
 def test_catalog_csv_round_trip(spark):
     base = tempfile.mkdtemp(prefix="cardtide-csv-")
     df = spark.createDataFrame(ROWS, CARDS)
-    sinks.write_csv_by(df, base, "rarity")
-    back = landing.read_catalog_csv(spark, base, CARDS.__class__([f for f in CARDS.fields if f.name != "rarity"]))
+    written = sinks.write_csv_by(df, base, "rarity")
+    back = landing.read_catalog_csv(spark, written, CARDS.__class__([f for f in CARDS.fields if f.name != "rarity"]))
     want = df.drop("rarity")
     assert _rows(back) == _rows(want)
 

@@ -81,16 +81,10 @@ def _brute_twa(points, b, e, method):
         last = max(before_e)
         chosen.append((e, 0, last[1]))
     chosen += [(t, 1, p) for t, p in pts if b <= t <= e]
-    uniq = {}
-    for t, flag, p in chosen:
-        uniq[(t, p)] = min(flag, uniq.get((t, p), 1))
-    order = sorted(uniq.items(), key=lambda kv: (kv[0][0], kv[1], kv[0][1]))
-    if not order:
+    keys = [(t, p) for t, _, p in sorted(chosen)]
+    if not keys:
         return "none"
     sw = sv = 0
-    for (t0, p0), _ in zip([k for k, _ in order], order):
-        pass
-    keys = [k for k, _ in order]
     for (t0, p0), (t1, p1) in zip(keys, keys[1:]):
         w = (t1 - t0) // 86_400
         sw += w
@@ -206,5 +200,16 @@ def test_flagship_scan_is_pruned_and_filtered(spark, sf0001):
     ]
     assert dedupe and all("HashAggregate" in lines[i + 1] for i in dedupe)
     assert "Python" not in plan
-    # The calendar is broadcast; ticks are never broadcast.
-    assert "BroadcastNestedLoopJoin" in plan
+    # Seasons are found by an equi-join on time buckets, never by comparing every pair.
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_volatility_by_hand(spark):
+    day = 86_400_000
+    calendar = spark.createDataFrame([(1, 10 * day, 20 * day)], "season int, begin_ms long, end_ms long")
+    rows = [("A", "S", "rare", d * day, p) for d, p in ((5, 2.0), (12, 4.0), (16, 8.0))]
+    rows += [("B", "S", "rare", 3 * day, 7.0)]
+    ticks = spark.createDataFrame(rows, "cardname string, setname string, rarity string, ts_ms long, price double")
+    got = {r["cardname"]: (r["twa"], r["volatility"]) for r in ts.season_volatility(ts.tick_segments(ticks), calendar).collect()}
+    assert got["A"] == pytest.approx((6.2, 1.8330), abs=1e-4)
+    assert got["B"] == (7.0, 0.0)
