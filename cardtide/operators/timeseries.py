@@ -222,12 +222,14 @@ def season_mean(ticks: DataFrame, calendar: DataFrame, key: list[str] = KEY) ->
 def latest_prices(ticks: DataFrame, key: list[str] = KEY) -> DataFrame:
     """Every distinct price observed at each key's latest time.
 
-    Two partial aggregations instead of a rank window: the distinct prices of each
-    ``(key, time)``, then the greatest time per key.  Neither sorts a whole series.
+    The greatest time per key shrinks to one row per key before its shuffle; the ticks
+    at that time are then picked from a second read, so no series is shuffled or sorted.
     """
-    per_time = ticks.groupBy(*key, "ts_ms").agg(F.collect_set("price").alias("_prices"))
-    top = per_time.groupBy(*key).agg(F.max(F.struct("ts_ms", "_prices")).alias("_top"))
-    return top.select(*key, F.col("_top.ts_ms").alias("ts_ms"), F.explode("_top._prices").alias("price"))
+    last = ticks.groupBy(*[F.col(c).alias(f"_{c}") for c in key]).agg(F.max("ts_ms").alias("_last"))
+    same = F.col("ts_ms") == F.col("_last")
+    for c in key:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return ticks.join(last, same).select(*key, "ts_ms", "price").distinct()
 
 
 def recent_price(ticks: DataFrame, key: list[str] = KEY) -> DataFrame:

@@ -21,7 +21,7 @@ from cardtide.operators.calendar import fold_name, legal_set_keys
 from cardtide.operators.ticks import KEY, clean_ticks
 from cardtide.plans.seasonal import _calendar, _ticks, seasonal_twa_frame
 from cardtide.plans.sql_fragments import CALENDAR_CTE, clean_ticks_cte, twa_sql
-from cardtide.session import work_dir
+from cardtide.session import materialize, work_dir
 from cardtide.sources import sinks
 from cardtide.sources.tables import Tables
 
@@ -43,6 +43,19 @@ def masked_prices(spark: SparkSession, tables_dir: str, version: int = 2) -> Dat
     return mk.legal_mask(twa, Tables(spark, tables_dir).season_sets)
 
 
+def stored_twa(spark: SparkSession, tables_dir: str, version: int = 2) -> DataFrame:
+    """Seasonal prices (those that exist), stored for jobs that select by set or read them twice.
+
+    A condition on the set would otherwise move below the pairing of ticks with their
+    successors, on one side only, and the ticks would be read once for each side.
+    """
+    return materialize(seasonal_twa_frame(spark, tables_dir, version).where(F.col("twa").isNotNull()))
+
+
+def stored_masked_prices(spark: SparkSession, tables_dir: str, version: int = 2) -> DataFrame:
+    return mk.legal_mask(stored_twa(spark, tables_dir, version), Tables(spark, tables_dir).season_sets)
+
+
 # --- calendar and legality -------------------------------------------------
 
 
@@ -117,7 +130,7 @@ def _rarities_v2(spark: SparkSession, tables_dir: str, version: int = 2) -> list
 
 
 def market_size_frame(spark: SparkSession, tables_dir: str, version: int = 2) -> DataFrame:
-    masked = masked_prices(spark, tables_dir, version)
+    masked = stored_masked_prices(spark, tables_dir, version)
     return mk.market_size(masked, Tables(spark, tables_dir).seasons, _rarities_v2(spark, tables_dir, version))
 
 
@@ -141,7 +154,7 @@ FROM cal c"""
 
 def rarity_season_mean(spark: SparkSession, tables_dir: str, legal_only: bool = True, version: int = 2) -> DataFrame:
     """Mean seasonal price per rarity and season over legal cards (or all cards)."""
-    return mk.rarity_season_mean(masked_prices(spark, tables_dir, version), legal_only)
+    return mk.rarity_season_mean(stored_masked_prices(spark, tables_dir, version), legal_only)
 
 
 RARITY_SEASON_MEAN_SQL = f"""WITH {TWA_CTE},
@@ -366,7 +379,7 @@ FROM lv, slope WHERE lv.n = 5"""
 
 
 def scales_frame(spark: SparkSession, tables_dir: str, cutoff: int | None = None, version: int = 2) -> DataFrame:
-    means = mk.rarity_season_mean(masked_prices(spark, tables_dir, version), legal_only=True)
+    means = mk.rarity_season_mean(stored_masked_prices(spark, tables_dir, version), legal_only=True)
     return mk.rarity_scaler(means, cutoff)
 
 
@@ -399,9 +412,9 @@ RARITY_SCALER_SQL = _scaler_sql()
 
 def price_to_power(spark: SparkSession, tables_dir: str, version: int = 2) -> DataFrame:
     """Seasonal prices converted to rarity-neutral power and back."""
-    scales = scales_frame(spark, tables_dir, None, version)
-    twa = seasonal_twa_frame(spark, tables_dir, version).where(F.col("twa").isNotNull())
-    return mk.to_power(twa, scales).select(*KEY, "season", "twa", "price_power", "price_back")
+    twa = stored_twa(spark, tables_dir, version)
+    means = mk.rarity_season_mean(mk.legal_mask(twa, Tables(spark, tables_dir).season_sets))
+    return mk.to_power(twa, mk.rarity_scaler(means)).select(*KEY, "season", "twa", "price_power", "price_back")
 
 
 PRICE_TO_POWER_SQL = f"""WITH scales AS ({_indent(RARITY_SCALER_SQL)}),
@@ -417,7 +430,8 @@ def normalize_to_market(
     spark: SparkSession, tables_dir: str, market: float = 100.0, next_sets: int = 5, version: int = 2
 ) -> DataFrame:
     """Each set's latest card prices rescaled to sum to ``market / next_sets``, floored at 0.1."""
-    recent = ts.recent_price(clean_ticks(Tables(spark, tables_dir).price_ticks, version))
+    # One row per card, stored once: the sets' sums and the scaled prices both start from it.
+    recent = materialize(ts.recent_price(clean_ticks(Tables(spark, tables_dir).price_ticks, version)))
     return mk.normalize_to_market(recent, market, next_sets).select(*KEY, "price", "normalized")
 
 
@@ -523,7 +537,7 @@ def season_turnover(spark: SparkSession, tables_dir: str, version: int = 2) -> D
     entering = legal.join(before, ["season", "set_key"], "left_anti").join(pairs, "season", "inner")
     leaving = before.join(legal, ["season", "set_key"], "left_anti").join(pairs, "season", "inner")
 
-    prices = seasonal_twa_frame(spark, tables_dir, version).where(F.col("twa").isNotNull())
+    prices = stored_twa(spark, tables_dir, version)
     prices = prices.select(F.col("season"), fold_name("setname").alias("set_key"), "twa")
     # An entering set counts with its prices in this season, a leaving one with those before.
     moves = entering.select("season", "set_key", F.col("season").alias("_s"), F.lit(True).alias("_in")).unionByName(
@@ -591,8 +605,7 @@ def set_price_index(spark: SparkSession, tables_dir: str, version: int = 2) -> D
     """
     first_legal = legal_set_keys(Tables(spark, tables_dir).season_sets).groupBy("set_key").agg(F.min("season").alias("base_season"))
     totals = (
-        seasonal_twa_frame(spark, tables_dir, version)
-        .where(F.col("twa").isNotNull())
+        stored_twa(spark, tables_dir, version)
         .groupBy("setname", "season")
         .agg(F.sum("twa").alias("total"))
     )

@@ -18,7 +18,7 @@ from cardtide.operators import models as ml
 from cardtide.operators.features import card_feature_table
 from cardtide.operators.market import distinct_values
 from cardtide.operators.ticks import clean_ticks
-from cardtide.plans.market import masked_prices, seasonal_twa_frame
+from cardtide.plans.market import masked_prices, stored_twa
 from cardtide.plans.sql_fragments import labelled_ctes, twa_sql
 from cardtide.session import materialize
 from cardtide.sources.tables import Tables
@@ -62,12 +62,9 @@ TRAIN_TEST_SPLIT_SQL = f"""WITH {labelled_ctes(2)}
 SELECT id, y, substr(md5('42:' || id), 1, 8) < '{ev.hex_threshold(0.2)}' AS is_test FROM labelled"""
 
 
-def default_holdout(spark: SparkSession, tables_dir: str) -> tuple[str, int]:
+def default_holdout(twa: DataFrame, card_sets: DataFrame) -> tuple[str, int]:
     """The most recently released set with seasonal prices, and the season before its first one."""
-    twa = seasonal_twa_frame(spark, tables_dir).where(F.col("twa").isNotNull())
-    dated = Tables(spark, tables_dir).card_sets.select(F.col("name").alias("setname"), "released_at").where(
-        F.col("released_at").isNotNull()
-    )
+    dated = card_sets.select(F.col("name").alias("setname"), "released_at").where(F.col("released_at").isNotNull())
     firsts = twa.groupBy("setname").agg(F.min("season").alias("first")).join(dated, "setname")
     row = firsts.orderBy(F.desc("released_at"), "setname").first()
     if row is None:
@@ -77,10 +74,11 @@ def default_holdout(spark: SparkSession, tables_dir: str) -> tuple[str, int]:
 
 def temporal_holdout(spark: SparkSession, tables_dir: str, holdout_set: str | None = None, season: int | None = None) -> DataFrame:
     """Train on older sets up to season t, test on the held-out set at season t + 1."""
+    twa = stored_twa(spark, tables_dir)
+    card_sets = Tables(spark, tables_dir).card_sets
     if holdout_set is None or season is None:
-        holdout_set, season = default_holdout(spark, tables_dir)
-    twa = seasonal_twa_frame(spark, tables_dir).where(F.col("twa").isNotNull())
-    sets = Tables(spark, tables_dir).card_sets.select(F.col("name").alias("setname"), "released_at")
+        holdout_set, season = default_holdout(twa, card_sets)
+    sets = card_sets.select(F.col("name").alias("setname"), "released_at")
     h_date = sets.where(F.col("setname") == F.lit(holdout_set)).select("released_at").first()
     if h_date is None or h_date[0] is None:
         raise ValueError(f"set {holdout_set!r} has no release date")

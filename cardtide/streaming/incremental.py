@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardtide.operators.market import distinct_values
+from cardtide.sources.snapshots import path_exists
 
 BUCKETS = 64
 MARKER = "_marker"
@@ -68,9 +69,12 @@ def replace_buckets(result: DataFrame, path: str, buckets: list[int], template_c
     overwrite_partitions(rows.unionByName(markers), path, ["bucket"])
 
 
-def read_result(spark: SparkSession, path: str) -> DataFrame:
+def read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The maintained table with the columns of ``schema``; empty while no row has arrived."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     df = spark.read.parquet(path)
-    return df.where(~F.col(MARKER)).drop(MARKER, "bucket")
+    return df.where(~F.col(MARKER)).select(*spark.createDataFrame([], schema).columns)
 
 
 def maintain(

@@ -9,7 +9,6 @@ resumes after the last committed batch and converges to the same result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardtide.functions.pages import url_key
 from cardtide.operators import ingest as ing
@@ -20,6 +19,9 @@ from cardtide.session import work_dir
 from cardtide.sources.tables import PRICE_PAGES, PRICE_TICKS, Tables
 from cardtide.streaming.incremental import maintain, read_result
 
+# Columns that name a price series.
+SERIES = "cardname string, setname string, rarity string"
+
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
     """A file stream over ``<tables_dir>/<name>.parquet`` (a file or a folder of files)."""
@@ -45,7 +47,7 @@ def streaming_latest_prices(
         spark, ticks, KEY, f"{base}/store", f"{base}/result", ts.latest_prices, f"{base}/checkpoint",
         reduce_batch=ts.latest_prices,
     )
-    return read_result(spark, f"{base}/result").select(*KEY, "ts_ms", "price")
+    return read_result(spark, f"{base}/result", f"{SERIES}, ts_ms bigint, price double")
 
 
 def streaming_season_twa(
@@ -64,7 +66,7 @@ def streaming_season_twa(
         maintain(spark, ticks, KEY, f"{base}/store", f"{base}/result", recompute, f"{base}/checkpoint")
     finally:
         calendar.unpersist()
-    return read_result(spark, f"{base}/result").select(*KEY, "season", "twa")
+    return read_result(spark, f"{base}/result", f"{SERIES}, season int, twa double")
 
 
 def streaming_tick_ingest(
@@ -79,7 +81,7 @@ def streaming_tick_ingest(
     def recompute(rows: DataFrame) -> DataFrame:
         keys = ing.catalog_keys(cards)
         return (
-            ing.ingest_ticks(cards, rows.drop("page_key"), version)
+            ing.ingest_ticks(cards, ing.page_series(rows.drop("page_key")), version)
             .join(keys.select("cardname", "setname", "rarity", "page_key"), ["cardname", "setname", "rarity"])
         )
 
@@ -90,6 +92,6 @@ def streaming_tick_ingest(
         )
     finally:
         cards.unpersist()
-    return read_result(spark, f"{base}/result").select(
-        "cardname", "setname", "ts_ms", "price", "rarity", F.col("version").cast("int").alias("version")
+    return read_result(
+        spark, f"{base}/result", "cardname string, setname string, ts_ms bigint, price double, rarity string, version int"
     )

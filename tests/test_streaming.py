@@ -75,3 +75,12 @@ def test_streaming_twa_and_latest_with_late_rows_and_restart(spark):
     latest = jobs.streaming_latest_prices(spark, base, state_dir=os.path.join(state, "latest"), stream=stream)
     got = sorted((r["cardname"], r["ts_ms"], r["price"]) for r in latest.collect())
     assert got == [("a", 25 * DAY, 6.0), ("b", 35 * DAY, 3.0), ("b", 35 * DAY, 5.0)]
+
+
+def test_a_stream_without_files_gives_an_empty_table(spark):
+    base = _tables(spark)
+    incoming = os.path.join(base, "none-yet")
+    os.makedirs(incoming)
+    stream = spark.readStream.schema(PRICE_TICKS).parquet(incoming)
+    latest = jobs.streaming_latest_prices(spark, base, state_dir=os.path.join(base, "state"), stream=stream)
+    assert latest.columns == ["cardname", "setname", "rarity", "ts_ms", "price"] and latest.isEmpty()
