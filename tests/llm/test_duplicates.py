@@ -98,3 +98,19 @@ def test_shared_passages_are_found_with_their_places(documents):
         if r.id in places:
             assert abs(r.start - places[r.id][0]) <= 2 and abs(r.end - places[r.id][1]) <= 2
     assert [(r.other_id, r.start, r.end) for r in found if r.id == 8] == [(7, 0, 80)]
+
+
+def test_passages_around_a_different_body_and_a_changed_word(documents):
+    head, foot, near = prose(11, 60), prose(12, 60), prose(13, 55)
+    changed = near.split()
+    changed[9] = "changed"
+    rows = [(1, f"{head} {prose(14, 50)} {foot}"), (2, f"{head} {prose(15, 50)} {foot}")]
+    rows += [(3, f"{prose(16, 30)} {near} {prose(17, 30)}"), (4, f"{prose(18, 40)} {' '.join(changed)} {prose(19, 30)}")]
+    found = defaultdict(list)
+    for r in shared_passages(documents(rows)).collect():
+        found[r.id].append((r.start, r.end))
+        assert r.similarity >= 0.8
+    expected = {1: [(0, 60), (110, 170)], 2: [(0, 60), (110, 170)], 3: [(30, 85)], 4: [(40, 95)]}
+    assert found.keys() == expected.keys()
+    for i, places in expected.items():
+        assert np.abs(np.array(sorted(found[i])) - places).max() <= 2, (i, found[i])
