@@ -117,3 +117,10 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     length = np.diff(words.first)[text]
     keep = (left >= size) | ((length < size) & (left == length))
     return out[keep], text[keep]
+
+
+def long_runs(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` words of one text, at a cost that does not grow with ``size``."""
+    up, down = _Powers.upto(len(hashes) + 1)
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * up[: len(hashes)])])
+    return mix((total[size:] - total[:-size]) * down[: len(total) - size])

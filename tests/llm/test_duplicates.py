@@ -114,3 +114,21 @@ def test_passages_around_a_different_body_and_a_changed_word(documents):
     assert found.keys() == expected.keys()
     for i, places in expected.items():
         assert np.abs(np.array(sorted(found[i])) - places).max() <= 2, (i, found[i])
+
+
+def test_whole_passages_are_found_beside_texts_that_quote_parts(documents):
+    rows, expected = [], {}
+    for i in range(0, 120, 4):
+        words = prose(100 + i, 60).split()
+        # Whichever texts are the anchors of the parts, two texts hold all of the passage.
+        parts = [words, words, words[:35], words[25:]]
+        rows += [(i + k, f"{prose(1000 + i + k, 30)} {' '.join(part)} {prose(2000 + i + k, 30)}") for k, part in enumerate(parts)]
+        expected |= {i: 30, i + 1: 30}
+    twice = prose(31, 60)
+    rows += [(i, f"{prose(40 + i, 30)} {twice} {prose(50 + i, 40)} {twice}") for i in (500, 501)]
+    found = defaultdict(set)
+    for r in shared_passages(documents(rows)).collect():
+        found[r.id] |= set(range(r.start, r.end))
+    assert found.keys() == expected.keys() | {500, 501}
+    assert all(set(range(start, start + 60)) <= found[i] for i, start in expected.items())
+    assert all(set(range(30, 90)) | set(range(130, 190)) <= found[i] for i in (500, 501))
