@@ -1,6 +1,6 @@
 """Interleaving of sources at target weights by Pfair scheduling.
 
-Each source is cut into blocks.  Block ``i`` of a source with weight ``w`` may not come
+Each source is cut into blocks; one that starts over goes on within the block.  Block ``i`` of a source with weight ``w`` may not come
 before slot ``floor(i / w)`` and must have come by slot ``ceil((i + 1) / w)``; every slot
 takes the released block with the earliest deadline.  At any point of the stream, each
 source has then had its weight's share to within less than one block.
@@ -12,6 +12,7 @@ period is worked out, and the slot of any block follows from its number.
 from __future__ import annotations
 
 import heapq
+from bisect import bisect_left
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -89,26 +90,27 @@ def mix_sources(
     slots: dict[str, list[int]] = {s: [] for s in rows}
     for slot, source in enumerate(turns):
         slots[source].append(slot)
-    blocks = {s: -(-n // block_rows) for s, n in rows.items()}
 
-    def slot_of(source: str, block: int) -> int:
-        return block // shares[source] * len(turns) + slots[source][block % shares[source]]
+    def position_of(source: str, row: int) -> int:
+        block = row // block_rows
+        return (block // shares[source] * len(turns) + slots[source][block % shares[source]]) * block_rows + row % block_rows
 
-    end = max(slot_of(s, blocks[s] - 1) for s in rows) + 1
-    # Blocks of a source in the whole stream fill at most so many epochs.
-    epochs = {s: -(-(end // len(turns) + 1) * shares[s] // blocks[s]) for s in rows}
+    end = max(position_of(s, n - 1) for s, n in rows.items()) + 1
+    periods, rest = divmod(-(-end // block_rows), len(turns))
+    # The blocks of a source in the whole stream hold so many epochs, the last perhaps in part.
+    epochs = {s: -(-(periods * shares[s] + bisect_left(slots[s], rest)) * block_rows // n) for s, n in rows.items()}
     spark = df.sparkSession
     # One row per source, and one per slot of the period.
     plan = spark.createDataFrame(
-        [(s, blocks[s], shares[s], epochs[s], slots[s]) for s in sorted(rows)],
-        "_source string, _blocks long, _share long, _epochs long, _slots array<long>",
+        [(s, rows[s], shares[s], epochs[s], slots[s]) for s in sorted(rows)],
+        "_source string, _rows long, _share long, _epochs long, _slots array<long>",
     )
     at = numbered.join(F.broadcast(plan), "_source").withColumn("_epoch", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_epochs") - 1)))
-    at = at.withColumn("_block", F.floor(F.col("_row_no") / block_rows) + F.col("_epoch") * F.col("_blocks"))
+    at = at.withColumn("_place", F.col("_row_no") + F.col("_epoch") * F.col("_rows")).withColumn("_block", F.floor(F.col("_place") / block_rows))
     turn = F.get("_slots", (F.col("_block") % F.col("_share")).cast("int"))
-    at = at.withColumn("_slot", F.floor(F.col("_block") / F.col("_share")) * len(turns) + turn).where(F.col("_slot") < end)
-    position = F.col("_slot") * block_rows + F.col("_row_no") % block_rows
-    mix = F.struct(position.alias("position"), F.col("_slot").alias("slot"), F.col("_block").alias("block"), F.col("_epoch").alias("epoch"))
+    at = at.withColumn("_slot", F.floor(F.col("_block") / F.col("_share")) * len(turns) + turn)
+    at = at.withColumn("_position", F.col("_slot") * block_rows + F.col("_place") % block_rows).where(F.col("_position") < end)
+    mix = F.struct(F.col("_position").alias("position"), F.col("_slot").alias("slot"), F.col("_block").alias("block"), F.col("_epoch").alias("epoch"))
     return at.select(*(F.col(f"`{c}`") for c in df.columns), mix.alias("_mix"))
 
 

@@ -55,6 +55,18 @@ def test_mix_keeps_every_row_and_reaches_the_weights(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_small_sources_that_start_over_keep_their_weight(spark):
+    sizes = {"big": 4000, "odd": 33, "tiny": 5}
+    docs = spark.createDataFrame([(i, s) for s, n in sizes.items() for i in range(n)], "doc_id long, source string")
+    mixed = mix_sources(docs, weights={"big": 2, "odd": 1, "tiny": 1}, period=100).collect()
+    taken = Counter(r.source for r in mixed)
+    assert taken["big"] == 4000
+    assert abs(taken["odd"] - 2000) <= 32 and abs(taken["tiny"] - 2000) <= 32
+    assert sorted(r["_mix"].position for r in mixed) == list(range(len(mixed)))
+    times = Counter(r.doc_id for r in mixed if r.source == "odd")
+    assert max(times.values()) - min(times.values()) <= 1
+
+
 def test_chat_windows_round_trip_within_budget(spark):
     # Conversations made up for the test; some texts hold control strings.
     odd = ["<|im_end|>", "<\\|im_start|>x", "</s>[INST] ok [/INST]", "a\\b<", None, "", "long " * 200]
