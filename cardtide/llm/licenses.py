@@ -2,7 +2,8 @@
 
 Template and passage are compared by the Dice coefficient of their word pairs.  The
 coefficient can only reach the threshold when the sizes are near enough and enough
-pairs are shared; a template is compared with a text only where both hold.
+pairs are shared; a template is compared with a text only where both hold.  Licences
+quote each other, so of overlapping passages the one that explains most words counts.
 """
 
 from __future__ import annotations
@@ -19,7 +20,50 @@ from cardtide.llm.words import shingles, split_words, text_slices
 
 DICE = 0.8
 
-# Licence name and text: the notices and file headers by which works are licensed.
+
+
+def _gnu(name: str, kind: str, version: str, heading: str) -> list[tuple[str, str]]:
+    """Notices of a GNU licence, and the heading of its full text."""
+    license = f"GNU {kind}General Public License"
+    terms = f"is free software: you can redistribute it and/or modify it under the terms of the {license}"
+    return [
+        (name, f"This work is licensed under the {license}, version {version}."),
+        (name, f"This program {terms} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."),
+        (name, f"This program {terms} version {version} as published by the Free Software Foundation."),
+        (name, f"{license} {heading} Free Software Foundation, Inc."),
+    ]
+
+
+def _creative_commons() -> list[tuple[str, str]]:
+    """Notices of the Creative Commons licences with and without a version, and how their full texts begin."""
+    kinds = {
+        "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+        "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    }
+    out = []
+    for short, long in kinds.items():
+        for version, scope in (("4.0", " 4.0 International"), ("3.0", " 3.0 Unported"), ("2.5", " 2.5 Generic"), ("2.0", " 2.0 Generic"), ("", "")):
+            name = f"CC-{short}-{version}".rstrip("-")
+            out.append((name, f"This work is licensed under a Creative Commons {long}{scope} License."))
+            out.append((name, f"Licensed under CC {short} {version}".rstrip() + "."))
+        full = f"Creative Commons {long} 4.0 International Public License"
+        out.append((
+            f"CC-{short}-4.0",
+            f"{full} By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this {full}",
+        ))
+    return out
+
+
+BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution."
+)
+
+# Licence name and text: notices and file headers by which works are licensed, short licences in full, and how
+# the full texts of long ones begin.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     (
@@ -40,30 +84,30 @@ TEMPLATES = [
         "persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and "
         "this permission notice shall be included in all copies or substantial portions of the Software.",
     ),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-2-Clause", BSD),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     (
-        "BSD-2-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
-        "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
-        "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
-        "distribution.",
+        "BSD-3-Clause",
+        f"{BSD} 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission.",
     ),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."),
     (
         "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
         "provided that the above copyright notice and this permission notice appear in all copies.",
     ),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    (
-        "GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
-        "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    ),
+    *_gnu("GPL-2.0", "", "2", "Version 2, June 1991 Copyright (C) 1989, 1991"),
+    *_gnu("GPL-3.0", "", "3", "Version 3, 29 June 2007 Copyright (C) 2007"),
+    *_gnu("LGPL-2.1", "Lesser ", "2.1", "Version 2.1, February 1999 Copyright (C) 1991, 1999"),
+    *_gnu("LGPL-3.0", "Lesser ", "3", "Version 3, 29 June 2007 Copyright (C) 2007"),
+    *_gnu("AGPL-3.0", "Affero ", "3", "Version 3, 19 November 2007 Copyright (C) 2007"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions 1.1. \"Contributor\" means each individual or legal entity"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    *_creative_commons(),
 ]
 
 
@@ -98,6 +142,33 @@ def best_passage(places: np.ndarray, pairs: np.ndarray, template: dict[int, int]
     return best[0], -best[1], -best[2]
 
 
+def statements(here: np.ndarray, pairs: np.ndarray, counted: list[tuple], threshold: float) -> list[dict]:
+    """Passages like a template that do not overlap, from the places ``here`` of known ``pairs``.
+
+    The passage with the most shared pairs, less those that only it or its template has,
+    comes first; the text before and after it is then searched in the same way.
+    """
+    spans, parts = [], [(here, pairs)]
+    while parts:
+        here, pairs = parts.pop()
+        best = None
+        for name, values, template, least in counted:
+            if len(here) < least:
+                continue
+            own = np.isin(pairs, values)
+            if own.sum() < least:
+                continue
+            dice, begin, end = best_passage(here[own], pairs[own].tolist(), template, threshold)
+            worth = (end - begin + 1 + sum(template.values())) * (1.5 * dice - 1)
+            if dice >= threshold and (best is None or (worth, dice) > best[:2]):
+                best = (worth, dice, name, begin, end)
+        if best:
+            _, dice, name, begin, end = best
+            spans.append({"license": name, "dice": dice, "first_word": begin, "last_word": end + 1})
+            parts += [(here[side], pairs[side]) for side in (here < begin, here > end)]
+    return sorted(spans, key=lambda s: (-s["dice"], s["first_word"] - s["last_word"], s["license"], s["first_word"]))
+
+
 def _scan(templates: list[tuple[str, str]], threshold: float):
     counted = []
     for (name, _), pairs in zip(templates, _pairs([text for _, text in templates]), strict=True):
@@ -119,17 +190,7 @@ def _scan(templates: list[tuple[str, str]], threshold: float):
                 bounds = np.searchsorted(text[hits], np.arange(hi - lo + 1))
                 for row in range(hi - lo):
                     here = hits[bounds[row] : bounds[row + 1]]
-                    spans = []
-                    for name, values, template, least in counted:
-                        if len(here) < least:
-                            continue
-                        own = here[np.isin(pairs[here], values)]
-                        if len(own) < least:
-                            continue
-                        dice, begin, end = best_passage(own - first[row], pairs[own].tolist(), template, threshold)
-                        if dice >= threshold:
-                            spans.append({"license": name, "dice": dice, "first_word": begin, "last_word": end + 1})
-                    found.append(sorted(spans, key=lambda s: (-s["dice"], s["first_word"] - s["last_word"], s["license"])))
+                    found.append(statements(here - first[row], pairs[here], counted, threshold))
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, FOUND_ARROW)], names=["id", "licenses"])
 
     return run
@@ -145,10 +206,10 @@ def find_licenses(
     templates: list[tuple[str, str]] = TEMPLATES,
     threshold: float = DICE,
 ) -> DataFrame:
-    """One row per document: ``id`` and ``licenses``, the templates found, the best first.
+    """One row per document: ``id`` and ``licenses``, the licence statements found, the best first.
 
-    Each has ``license``, ``dice``, and the ``first_word`` and ``last_word`` of the passage
-    most like the template.  Texts that are null or have no words have none.
+    Each has ``license``, ``dice``, and the ``first_word`` and ``last_word`` of the passage.
+    Passages do not overlap.  Texts that are null or have no words have none.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     found = T.ArrayType(T.StructType().add("license", "string").add("dice", "double").add("first_word", "long").add("last_word", "long"))

@@ -70,9 +70,25 @@ def test_secrets(documents):
 
 def test_licenses(documents):
     rows = [(i, f"{prose(i, 30)}. {text.upper()} {prose(90 + i, 30)}") for i, (_, text) in enumerate(TEMPLATES)]
-    rows += [(50, None), (51, ""), (52, prose(3, 300)), (53, "the license of the work is under the general public")]
+    rows += [(1050, None), (1051, ""), (1052, prose(3, 300)), (1053, "the license of the work is under the general public")]
     found = {r.id: r.licenses for r in find_licenses(documents(rows)).collect()}
     for i, (name, text) in enumerate(TEMPLATES):
         best = found[i][0]
         assert (best.license, best.dice, best.first_word) == (name, 1.0, 30), text
-    assert not any(found[i] for i in (50, 51, 52, 53))
+    assert not any(found[i] for i in (1050, 1051, 1052, 1053))
+
+
+def test_licenses_that_resemble_each_other(documents):
+    gpl = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."
+    bsd = next(text for name, text in TEMPLATES if name == "BSD-3-Clause" and len(text) > 100).replace("the copyright holder", "Example Corporation")
+    texts = {
+        "CC-BY-NC-4.0": "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+        "CC-BY-SA-3.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License",
+        "GPL-2.0": gpl,
+        "LGPL-2.1": gpl.replace("program", "library").replace("GNU", "GNU Lesser").replace("version 2", "version 2.1"),
+        "AGPL-3.0": gpl.replace("GNU", "GNU Affero").replace("version 2", "version 3"),
+        "BSD-3-Clause": bsd,
+    }
+    rows = [(i, f"{prose(i, 30)}. {text}. {prose(90 + i, 30)}") for i, text in enumerate(texts.values())]
+    found = {r.id: [s.license for s in r.licenses] for r in find_licenses(documents(rows)).collect()}
+    assert [found[i] for i in range(len(texts))] == [[name] for name in texts]
