@@ -1,9 +1,10 @@
 """Secrets in texts: known forms by pattern, and other random strings by a character model.
 
 Two Markov models give the probability of each character after the one before it: one
-learned from secrets, one from ordinary identifiers.  A long token whose
-log-likelihood ratio speaks for the first is reported as ``random``.  Everything runs
-as Spark expressions.
+learned from secrets, one from ordinary tokens: names, paths, slugs and rules.  A long
+token whose log-likelihood ratio speaks for the first is reported as ``random``.  The
+ordinary tokens are learned in two halves and each is judged by the other, so a secret
+among them does not vouch for itself.  Everything runs as Spark expressions.
 """
 
 from __future__ import annotations
@@ -26,9 +27,11 @@ KINDS = {
     "hex": (r"([0-9a-f]{16,})", 1, 16),
 }
 TOKEN = r"([A-Za-z0-9+/_=-]{20,})"
-IDENTIFIER = r"([A-Za-z][A-Za-z_]{7,})"
+ORDINARY = r"([A-Za-z0-9+/_=-]{8,})"
+# Lines drawn with one character are ordinary, whether or not the texts learned from hold any.
+RULES = [c * 20 for c in "-=_+/"]
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-."
-# Learning looks at this many labelled strings of either kind, and takes identifiers from this many texts.
+# Learning looks at this many labelled strings of either kind, and takes ordinary tokens from this many texts.
 SAMPLE_STRINGS = 20_000
 SAMPLE_TEXTS = 1_000
 # Weight, in characters, of how often a character is seen at all.
@@ -58,31 +61,41 @@ def find_spans(text: str, kind: str, rank: int, pattern: str, group: int, least:
     return F.expr(f"if({text} rlike {quoted}, {found}, cast(array() as {SPANS}))")
 
 
+def half_of(value: Column) -> Column:
+    """The half, 0 or 1, to which a token belongs."""
+    return F.pmod(F.xxhash64(value), F.lit(2)).cast("int")
+
+
 def fit_character_model(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios of character pairs, from ``samples(value, secret)``.
 
-    The result has one number for each pair of characters of ``ALPHABET`` (and one
-    place for all others).  A character rarely seen after another counts by how often it
+    The result has, for the tokens of either half, one number for each pair of characters
+    of ``ALPHABET`` (and one place for all others); ordinary tokens count for the other
+    half only.  A character rarely seen after another counts by how often it
     is seen at all.  Half of the weight of secrets is on an even draw, as a secret may
     use characters that the samples lack.
     """
     code = lambda c: F.instr(F.lit(ALPHABET), c)
     at = F.explode(F.sequence(F.lit(1), F.length("value") - 1))
-    pairs = samples.where(F.length("value") > 1).select("value", "secret", at.alias("at"))
-    pairs = pairs.select("secret", code(F.substring("value", F.col("at"), F.lit(1))).alias("a"), code(F.substring("value", F.col("at") + 1, F.lit(1))).alias("b"))
+    pairs = samples.where(F.length("value") > 1).select("value", "secret", half_of(F.col("value")).alias("half"), at.alias("at"))
+    pairs = pairs.select("secret", "half", code(F.substring("value", F.col("at"), F.lit(1))).alias("a"), code(F.substring("value", F.col("at") + 1, F.lit(1))).alias("b"))
     size = len(ALPHABET) + 1
-    counts = {kind: [[0] * size for _ in range(size)] for kind in (True, False)}
-    # At most two rows for each pair of characters.
-    for row in pairs.groupBy("secret", "a", "b").count().collect():
-        counts[row["secret"]][row["a"]][row["b"]] += row["count"]
+    secrets, *plain = ([[0] * size for _ in range(size)] for _ in range(3))
+    # At most four rows for each pair of characters.
+    for row in pairs.groupBy("secret", "half", "a", "b").count().collect():
+        (secrets if row["secret"] else plain[1 - row["half"]])[row["a"]][row["b"]] += row["count"]
+    for table in plain:
+        for rule in RULES:
+            c = ALPHABET.index(rule[0]) + 1
+            table[c][c] += len(rule) - 1
 
     def chances(table: list[list[int]]) -> list[list[float]]:
         total = sum(map(sum, table)) + size
         alone = [(sum(column) + 1) / total for column in zip(*table, strict=True)]
         return [[(n + BACKOFF * alone[b]) / (sum(row) + BACKOFF) for b, n in enumerate(row)] for row in table]
 
-    secret, plain = chances(counts[True]), chances(counts[False])
-    return [round(math.log((secret[a][b] + 1 / size) / 2 / plain[a][b]), 4) for a in range(size) for b in range(size)]
+    secret = chances(secrets)
+    return [round(math.log((secret[a][b] + 1 / size) / 2 / p[a][b]), 4) for p in map(chances, plain) for a in range(size) for b in range(size)]
 
 
 def randomness(value: str, model: list[float]) -> str:
@@ -90,8 +103,9 @@ def randomness(value: str, model: list[float]) -> str:
     size = len(ALPHABET) + 1
     ratios = f"from_json('{json.dumps(model)}', 'array<double>')"
     codes = f"transform(split({value}, ''), c -> instr('{ALPHABET}', c))"
-    total = f"aggregate(sequence(1, size(x) - 1), 0D, (acc, i) -> acc + {ratios}[x[i - 1] * {size} + x[i]])"
-    return f"transform(array({codes}), x -> {total} / size(x))[0]"
+    half = f"cast(pmod(xxhash64({value}), 2) as int) * {size * size}"
+    total = f"aggregate(sequence(1, size(x.c) - 1), 0D, (acc, i) -> acc + {ratios}[x.h + x.c[i - 1] * {size} + x.c[i]])"
+    return f"transform(array(named_struct('c', {codes}, 'h', {half})), x -> {total} / size(x.c))[0]"
 
 
 def find_secrets(
@@ -107,7 +121,7 @@ def find_secrets(
     Places count code points, the end exclusive.  Spans are sorted by start, then kind
     (assign, access, hex, random).  Random tokens that overlap a span of another kind are
     left out.  The model learns from strings found by pattern and from the
-    identifiers of ``sample_texts`` texts, at most ``sample_strings`` of each.  A null
+    ordinary tokens of ``sample_texts`` texts, at most ``sample_strings`` of each.  A null
     text counts as empty.  Repeated rows are each scanned.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -121,7 +135,10 @@ def find_secrets(
     key = F.xxhash64("text")
     chosen = rows.select(key.alias("key")).distinct().orderBy(F.xxhash64("key"), "key").limit(sample_texts)
     plain = rows.withColumn("key", key).join(F.broadcast(chosen), "key")
-    plain = plain.select(F.explode(F.regexp_extract_all("text", F.lit(IDENTIFIER), F.lit(1))).alias("value")).distinct()
+    rest = F.col("text")
+    for pattern, _, _ in KINDS.values():
+        rest = F.regexp_replace(rest, F.lit(pattern), F.lit(" "))
+    plain = plain.select(F.explode(F.regexp_extract_all(rest, F.lit(ORDINARY), F.lit(1))).alias("value")).distinct()
     plain = plain.orderBy(F.xxhash64("value"), "value").limit(sample_strings)
     model = fit_character_model(secrets.withColumn("secret", F.lit(True)).union(plain.withColumn("secret", F.lit(False))))
 

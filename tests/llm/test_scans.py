@@ -68,6 +68,16 @@ def test_secrets(documents):
     assert find_secrets(documents([])).count() == 0
 
 
+def test_ordinary_tokens_are_not_secrets(documents):
+    # The token and the paths are made up for the test.
+    token = "qZ7xP2vLk9TfW4sRb8NdY3mJh6Gc"
+    names = [prose(i, 4).split() for i in range(900)]
+    rows = [(i, f"see /{a}/{b}{i % 90}/{c}_{d} or {a}-{b}-{c}-{d}-{i % 30} and {b}{i % 50}={c}") for i, (a, b, c, d) in enumerate(names)]
+    rows += [(1000, f"title\n{'-' * 20}\ntext\n{'=' * 30}\n"), (1001, f"the key {token} is here")]
+    found = {r.id: [s.value for s in r.spans if s.kind == "random"] for r in find_secrets(documents(rows)).collect()}
+    assert {i: values for i, values in found.items() if values} == {1001: [token]}
+
+
 def test_licenses(documents):
     rows = [(i, f"{prose(i, 30)}. {text.upper()} {prose(90 + i, 30)}") for i, (_, text) in enumerate(TEMPLATES)]
     rows += [(1050, None), (1051, ""), (1052, prose(3, 300)), (1053, "the license of the work is under the general public")]
