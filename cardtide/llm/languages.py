@@ -121,35 +121,40 @@ def _score(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model: LanguageModel = shared.value
         for batch in batches:
-            found, sure = [], []
+            found, sure, alike = [], [], []
             texts = batch.column("_text")
             for i, cells in enumerate(presence_cells(texts)):
                 text = texts[i].as_py()
                 if not model.languages or text is None or not _LETTER.search(text):
                     found.append(UNKNOWN)
                     sure.append(0.0)
+                    alike.append(0.0)
                     continue
                 score = model.scores(cells)
                 best = int(score.argmax())
                 found.append(model.languages[best])
                 sure.append(float(min(1.0, max(0.0, score[best]))))
+                alike.append(float(score[best] - model.offsets[best]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("_row"), pa.array(found, pa.string()), pa.array(sure, pa.float64())], names=["_row", "lang_pred", "score"]
+                [batch.column("_row"), pa.array(found, pa.string()), pa.array(sure, pa.float64()), pa.array(alike, pa.float64())],
+                names=["_row", "lang_pred", "score", "likeness"],
             )
 
     return run
 
 
 def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add ``_language``, a struct of ``lang`` and ``score`` (0 to 1), to every document.
+    """Add ``_language``, a struct of ``lang``, ``score`` (0 to 1) and ``likeness``, to every document.
 
-    The language is ``und`` with score 0 for a text that is null or has no letter.
+    The score ranks the known languages; one of them leads for any text.  The likeness is
+    the part of it that comes from byte sequences shared with texts of the language, and
+    is near zero for a text in none of them.  The language is ``und`` with score and likeness 0 for a text that is null or has no letter.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     rows = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("_row"), F.col(text_col).alias("_text"))
-    schema = T.StructType([rows.schema["_row"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    schema = T.StructType([rows.schema["_row"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("likeness", T.DoubleType())])
     out = rows.mapInArrow(_score(shared), schema)
-    return out.select("_row.*", F.struct(F.col("lang_pred").alias("lang"), "score").alias("_language"))
+    return out.select("_row.*", F.struct(F.col("lang_pred").alias("lang"), "score", "likeness").alias("_language"))
 
 
 def id_checksum(id_col: str = "doc_id") -> Column:

@@ -17,15 +17,16 @@ from cardtide.llm.sharding import shard_rows
 from cardtide.llm.storage import stored
 
 SHARDS = 24
-# A text that no language claims with at least this score is not prose of a known language.
-LEAST_SCORE = 0.1
+# Texts less like their best language than this are in none of the known ones.  Of held-out texts in known
+# languages nearly all reach it; of texts in a language left out of learning about one in ten or fewer do.
+LEAST_LIKENESS = 0.15
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble none of the labelled languages."""
     model = fit_languages(docs, F.xxhash64("doc_id"))
     language = F.col("_language")
-    known = (language["lang"] != UNKNOWN) & (language["score"] >= LEAST_SCORE)
+    known = (language["lang"] != UNKNOWN) & (language["likeness"] >= LEAST_LIKENESS)
     return predict_language(docs, model).where(known).drop("_language")
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
 import re
 
+from corpus_pipeline import keep_known_languages
 from llm_texts import prose
 from pyspark.sql import functions as F
 
@@ -56,6 +58,21 @@ def test_language_of_odd_texts(spark, documents):
     assert {r["_language"].lang for r in predict_language(documents(rows), nothing).collect()} == {"und"}
 
 
+def test_texts_in_unknown_languages_are_dropped(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    # Letter noise made up for the test, and prose in languages that no document is labelled with.
+    letters = random.Random(5)
+    other = ["".join(letters.choices(alphabet, k=600)) for alphabet in ("abcdefghijklmnopqrstuvwxyz    ", "абвгдежзиклмнопрстуя   ")]
+    other += [
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto.",
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem.",
+    ]
+    mixed = docs.withColumn("known", F.lit(True)).union(spark.createDataFrame([(-1, text, None, False) for text in other], "doc_id long, text string, lang string, known boolean"))
+    kept = {r.known: r["count"] for r in keep_known_languages(spark, mixed, sf001).groupBy("known").count().collect()}
+    assert False not in kept
+    assert kept[True] >= 0.99 * docs.where(F.col("text").rlike("\\p{L}")).count()
+
+
 def test_secrets(documents):
     # All credentials here are made up for the test.
     token = "qZ7xP2vLk9TfW4sRb8NdY3mJh6Gc"
