@@ -6,7 +6,7 @@ anchor, the run of 16 bytes in it with the least hash, which is the same one whe
 string occurs.  Only about one suffix in 17 begins at an anchor.
 
 * Texts are cut into pieces, one for all neighbouring strings with the same anchor.  Spark
-  deals the pieces by anchor; those whose anchor occurs once are dropped.
+  deals the pieces by anchor, and those that fingerprints show to be alone are dropped.
 * Spark sorts the suffixes that begin at the anchors, on disk where memory is short.
 * The suffixes before them are induced from that order, one byte at a time: suffixes that
   begin one byte earlier are ordered by that byte, then by the order of the suffixes after
@@ -36,6 +36,10 @@ _SLICE_BYTES = 4 << 20
 _CHUNK_ROWS = 1 << 17
 _VALUES = mix(np.arange(256, dtype=np.uint64))
 _FAR = np.iinfo(np.int64).max
+# ``place`` holds, from the lowest bits: the anchor's distance from the first string (6), the number of strings (6),
+# a fingerprint of the bytes before the anchor and one of those after it (12 each), and the first string's place.
+_PRINT = (1 << 12) - 1
+_AT = 36
 
 
 def _segments(column: pa.Array, length: int) -> Iterator[tuple[int, int, int, np.ndarray, np.ndarray]]:
@@ -80,7 +84,8 @@ def _cut(length: int, gram: int):
                 if len(data) < length:
                     continue
                 values = _VALUES[data]
-                grams, whole = long_runs(values, gram), long_runs(values, length)
+                half = (length - gram) // 2
+                grams, whole, near = long_runs(values, gram), long_runs(values, length), long_runs(values, gram + half)
                 text = np.repeat(np.arange(hi - lo), np.maximum(0, np.diff(offsets) - length + 1))
                 first = np.searchsorted(text, np.arange(hi - lo))
                 start = np.arange(len(text)) - first[text] + offsets[text]
@@ -104,7 +109,8 @@ def _cut(length: int, gram: int):
                 later = np.flatnonzero(known)
                 known[later] = _equal(data, at[earliest[later]], at[later], strings[later] + length - 1)
                 key = np.where(known, mix(content + own.astype(np.uint64)), grams[anchor])
-                place = ((at - offsets[text] + base) << 12) | (strings << 6) | (anchor - at)
+                before, after = (near[np.clip(x, 0, len(near) - 1)].view(np.int64) & _PRINT for x in (anchor - half, anchor))
+                place = ((at - offsets[text] + base) << _AT) | (after << 24) | (before << 12) | (strings << 6) | (anchor - at)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(key.view(np.int64)),
@@ -120,25 +126,50 @@ def _cut(length: int, gram: int):
     return run
 
 
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows, sorted by anchor, whose anchor comes more than once, and those already known."""
-    last = None
+def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by anchor in larger batches, none of which ends within an anchor."""
+    held: list[pa.RecordBatch] = []
     for batch in batches:
         if not batch.num_rows:
             continue
-        if last is not None:
-            batch = pa.concat_batches([last, batch])
-        anchor = batch.column("anchor").to_numpy()
-        same = anchor[1:] == anchor[:-1]
-        keep = np.append(False, same) | np.append(same, False) | batch.column("known").to_numpy(zero_copy_only=False)
-        # The last row waits for the next one; one more stays so that it sees the row before it.
-        held = min(2, len(anchor)) if len(same) and same[-1] else 1
-        yield batch.slice(0, len(anchor) - held).filter(pa.array(keep[: len(anchor) - held]))
-        last = batch.slice(len(anchor) - held)
-    if last is not None:
-        anchor = last.column("anchor").to_numpy()
-        keep = last.column("known").to_numpy(zero_copy_only=False) | (len(anchor) > 1)
-        yield last.filter(pa.array(keep))
+        held.append(batch)
+        if sum(b.num_rows for b in held) < _CHUNK_ROWS:
+            continue
+        whole = pa.concat_batches(held)
+        anchor = whole.column("anchor").to_numpy()
+        cut = int(np.searchsorted(anchor, anchor[-1]))
+        if cut:
+            yield whole.slice(0, cut)
+        held = [whole.slice(cut)]
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _shared(half: int):
+    """Pieces that may share a string with one of another id, and those already known.
+
+    Strings that are equal have ``half`` more bytes before the anchor or after it in common.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_anchors(batches):
+            anchor, ids, place = (batch.column(c).to_numpy() for c in ("anchor", "id", "place"))
+            known = batch.column("known").to_numpy(zero_copy_only=False)
+            keep = known.copy()
+            group = np.cumsum(np.append(False, anchor[1:] != anchor[:-1]))
+            lead, strings = place & 63, (place >> 6) & 63
+            for side, used in ((12, lead >= half), (24, lead - strings < half)):
+                rows = np.flatnonzero(used & ~known)
+                key = (group[rows] << 12) | ((place[rows] >> side) & _PRINT)
+                order = np.argsort(key, kind="stable")
+                opens = np.flatnonzero(np.append(True, key[order][1:] != key[order][:-1])[: len(order)])
+                if len(opens):
+                    own = ids[rows][order]
+                    several = np.minimum.reduceat(own, opens) < np.maximum.reduceat(own, opens)
+                    keep[rows[order[np.repeat(several, np.diff(np.append(opens, len(order))))]]] = True
+            yield batch.filter(pa.array(keep))
+
+    return run
 
 
 def _texts_of_pieces(length: int):
@@ -150,7 +181,7 @@ def _texts_of_pieces(length: int):
                 flat = part.flatten()
                 row = np.repeat(np.arange(hi - lo), part.value_lengths().to_numpy())
                 place = flat.field("place").to_numpy()
-                begin = offsets[row] + (place >> 12)
+                begin = offsets[row] + (place >> _AT)
                 size = ((place >> 6) & 63) + length - 1
                 ends = np.cumsum(size)
                 at = np.repeat(begin - ends + size, size) + np.arange(int(size.sum()))
@@ -228,21 +259,8 @@ def _compare(length: int, gram: int):
         return out.append_column("found", pa.array(found[hit]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            held.append(batch)
-            if sum(b.num_rows for b in held) < _CHUNK_ROWS:
-                continue
-            whole = pa.concat_batches(held)
-            anchor = whole.column("anchor").to_numpy()
-            cut = int(np.searchsorted(anchor, anchor[-1]))
-            if cut:
-                yield rows_of(whole.slice(0, cut))
-            held = [whole.slice(cut)]
-        if held:
-            yield rows_of(pa.concat_batches(held))
+        for batch in _whole_anchors(batches):
+            yield rows_of(batch)
 
     return run
 
@@ -260,7 +278,7 @@ def _remove(length: int):
                     hit = np.flatnonzero((found >> k) & 1)
                     again = times[hit].astype(np.int64)
                     turn = np.arange(int(again.sum())) - np.repeat(np.cumsum(again) - again, again)
-                    start = np.repeat(offsets[row[hit]] + (place[hit] >> 12) + k, again) + turn * np.repeat((place[hit] >> 6) & 63, again)
+                    start = np.repeat(offsets[row[hit]] + (place[hit] >> _AT) + k, again) + turn * np.repeat((place[hit] >> 6) & 63, again)
                     np.add.at(edges, start, 1)
                     np.add.at(edges, start + length, -1)
                 gone = np.cumsum(edges[:-1], dtype=np.int32) > 0
@@ -305,7 +323,7 @@ def find_repeated_bytes(
     texts = docs.select(*keys, text.alias("text")).where("id is not null")
     piece = "anchor long, id long, tag int, place long, times int"
     cut = texts.mapInArrow(_cut(length, anchor_bytes), f"{piece}, known boolean")
-    shared = stored(cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_shared, f"{piece}, known boolean"), "shared-pieces")
+    shared = stored(cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_shared((length - anchor_bytes) // 2), f"{piece}, known boolean"), "shared-pieces")
     pieces = shared.where("not known").groupBy("id", "tag").agg(F.collect_list(F.struct("anchor", "place", "times")).alias("pieces"))
     from_anchor = F.expr("substring(piece, cast(place & 63 as int) + 1)")
     compared = (
