@@ -119,8 +119,9 @@ def _cut(length: int, gram: int):
                         pa.array(place),
                         pa.array(times.astype(np.int32)),
                         pa.array(known),
+                        pa.array(content.view(np.int64)),
                     ],
-                    names=["anchor", "id", "tag", "place", "times", "known"],
+                    names=["anchor", "id", "tag", "place", "times", "known", "content"],
                 )
 
     return run
@@ -146,28 +147,40 @@ def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _shared(half: int):
-    """Pieces that may share a string with one of another id, and those already known.
+    """Pieces that an earlier document holds as a whole, and those that may share a string with another one.
 
-    Strings that are equal have ``half`` more bytes before the anchor or after it in common.
+    Pieces are the same if both digests are, that of the anchor and that of the content; of such
+    pieces the earliest goes on.  Strings that are equal have ``half`` more bytes before the
+    anchor or after it in common.
     """
 
+    def spread(key: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The least and the greatest id among the rows with the same key, for each row."""
+        order = np.argsort(key, kind="stable")
+        opens = np.flatnonzero(np.append(True, key[order][1:] != key[order][:-1]))
+        out = np.empty((2, len(key)), np.int64)
+        for k, least in enumerate((np.minimum, np.maximum)):
+            out[k, order] = np.repeat(least.reduceat(ids[order], opens), np.diff(np.append(opens, len(key))))
+        return out[0], out[1]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_anchors(batches):
             anchor, ids, place = (batch.column(c).to_numpy() for c in ("anchor", "id", "place"))
-            known = batch.column("known").to_numpy(zero_copy_only=False)
-            keep = known.copy()
+            known = batch.column("known").to_numpy(zero_copy_only=False).copy()
             group = np.cumsum(np.append(False, anchor[1:] != anchor[:-1]))
+            own = np.flatnonzero(~known)
+            if len(own):
+                content = mix(batch.column("content").to_numpy()[own].view(np.uint64) + group[own].astype(np.uint64))
+                known[own] = spread(content, ids[own])[0] < ids[own]
+            keep = known.copy()
             lead, strings = place & 63, (place >> 6) & 63
             for side, used in ((12, lead >= half), (24, lead - strings < half)):
                 rows = np.flatnonzero(used & ~known)
-                key = (group[rows] << 12) | ((place[rows] >> side) & _PRINT)
-                order = np.argsort(key, kind="stable")
-                opens = np.flatnonzero(np.append(True, key[order][1:] != key[order][:-1])[: len(order)])
-                if len(opens):
-                    own = ids[rows][order]
-                    several = np.minimum.reduceat(own, opens) < np.maximum.reduceat(own, opens)
-                    keep[rows[order[np.repeat(several, np.diff(np.append(opens, len(order))))]]] = True
-            yield batch.filter(pa.array(keep))
+                if len(rows):
+                    first, last = spread((group[rows] << 12) | ((place[rows] >> side) & _PRINT), ids[rows])
+                    keep[rows[first < last]] = True
+            out = batch.drop_columns(["known", "content"]).append_column("known", pa.array(known))
+            yield out.filter(pa.array(keep))
 
     return run
 
@@ -265,10 +278,10 @@ def _compare(length: int, gram: int):
     return run
 
 
-def _remove(length: int):
+def _remove(length: int, text_col: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, hi, data, offsets in text_slices(batch.column("_text"), _SLICE_BYTES):
+            for lo, hi, data, offsets in text_slices(batch.column("_row").field(text_col), _SLICE_BYTES):
                 marks = batch.column("_marks").slice(lo, hi - lo)
                 row = np.repeat(np.arange(hi - lo), np.nan_to_num(marks.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64))
                 flat = marks.flatten()
@@ -322,7 +335,7 @@ def find_repeated_bytes(
     keys = [F.col(id_col).cast("long").alias("id"), F.hash(text).alias("tag")]
     texts = docs.select(*keys, text.alias("text")).where("id is not null")
     piece = "anchor long, id long, tag int, place long, times int"
-    cut = texts.mapInArrow(_cut(length, anchor_bytes), f"{piece}, known boolean")
+    cut = texts.mapInArrow(_cut(length, anchor_bytes), f"{piece}, known boolean, content long")
     shared = stored(cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_shared((length - anchor_bytes) // 2), f"{piece}, known boolean"), "shared-pieces")
     pieces = shared.where("not known").groupBy("id", "tag").agg(F.collect_list(F.struct("anchor", "place", "times")).alias("pieces"))
     from_anchor = F.expr("substring(piece, cast(place & 63 as int) + 1)")
@@ -337,10 +350,10 @@ def find_repeated_bytes(
     marks = compared.union(shared.where("known").select("id", "tag", "place", "times", every))
     mark = F.struct("place", "times", F.expr("found & (shiftleft(1L, cast(shiftright(place, 6) & 63 as int)) - 1)").alias("found"))
     marks = stored(marks.groupBy("id", "tag").agg(F.collect_list(mark).alias("marks")), "repeated-strings")
-    rows = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("_row"), text.alias("_text"), *(k for k in keys))
-    rows = rows.join(marks, ["id", "tag"], "left").select("_row", "_text", F.col("marks").alias("_marks"))
+    rows = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("_row"), *keys)
+    rows = rows.join(marks, ["id", "tag"], "left").select("_row", F.col("marks").alias("_marks"))
     row_type = rows.schema["_row"].dataType.simpleString()
-    out = rows.mapInArrow(_remove(length), f"_row {row_type}, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
+    out = rows.mapInArrow(_remove(length, text_col), f"_row {row_type}, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
     return out.select("_row.*", F.struct("n_bytes", "spans", "kept").alias("_repeats"))
 
 
