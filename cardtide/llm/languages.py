@@ -3,19 +3,21 @@
 Two texts are alike by the share of distinct character sequences of one to four bytes
 that both hold (a blended-spectrum presence kernel, normalised).  A Nyström
 approximation expresses the kernel by its values against a set of landmark texts;
-kernel ridge regression then fits one score per language against the rest.  Scoring
-a text takes its presence vector times one matrix, which folds landmarks and
-regression together.
+kernel ridge regression then fits one score per language against the rest.  Texts are scored many at
+a time: their presence vectors are the rows of one matrix, multiplied by another that folds
+landmarks and regression together.  Long texts are scored in pieces that cover all of them,
+as a text that is long enough holds nearly every sequence.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,24 +32,39 @@ CELLS = 1 << 16
 SAMPLE_TEXTS = 2400
 LANDMARKS = 240
 RIDGE = 1e-2
-_LETTER = re.compile(r"[^\W\d_]")
-
-
-def presence_cells(column: pa.Array) -> Iterator[np.ndarray]:
-    """The sorted distinct cells of each text's byte sequences, after folding A-Z."""
-    for lo, hi, data, offsets in text_slices(column, 1 << 18):
-        folded = FOLD[data].astype(np.uint64)
-        code, cells = np.zeros(len(data), np.uint64), []
+PIECE_BYTES = 1 << 14
+# Pieces of one text that learning looks at, evenly spaced.
+SAMPLE_PIECES = 4
+# Pieces that are scored together.
+_ROWS = 128
+_LETTER = regex.compile(r"\p{L}")
+
+
+def gram_cells(data: np.ndarray) -> list[np.ndarray]:
+    """The cell of the sequence of each length that begins at each byte, after folding A-Z."""
+    folded = FOLD[data].astype(np.uint64)
+    code, cells = np.zeros(len(data), np.uint64), []
+    for k in range(GRAM_BYTES):
+        code[: len(data) - k] = (code[: len(data) - k] << np.uint64(8)) | folded[k:]
+        cells.append((mix(code + np.uint64(k << 40)) % np.uint64(CELLS)).astype(np.int64))
+    return cells
+
+
+def text_pieces(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Begin, end and text of pieces of at most ``PIECE_BYTES`` that cover the texts; an empty text has one."""
+    pieces = np.maximum(1, -(-np.diff(offsets) // PIECE_BYTES))
+    text = np.repeat(np.arange(len(pieces)), pieces)
+    begin = offsets[text] + (np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * PIECE_BYTES
+    return begin, np.minimum(begin + PIECE_BYTES, offsets[1:][text]), text
+
+
+def _presence_rows(cells: list[np.ndarray], begin: np.ndarray, end: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A row for each piece, with a one in the cell of every sequence that begins in it and ends in the same text."""
+    out = np.zeros((len(begin), CELLS), np.float32)
+    for i in range(len(begin)):
         for k in range(GRAM_BYTES):
-            code[: len(data) - k] = (code[: len(data) - k] << np.uint64(8)) | folded[k:]
-            cells.append((mix(code + np.uint64(k << 40)) % np.uint64(CELLS)).astype(np.int64))
-        seen = np.zeros(CELLS, bool)
-        for begin, end in zip(offsets, offsets[1:], strict=False):
-            for k in range(GRAM_BYTES):
-                seen[cells[k][begin : max(begin, end - k)]] = True
-            out = np.flatnonzero(seen)
-            seen[out] = False
-            yield out
+            out[i, cells[k][begin[i] : max(begin[i], min(end[i], last[i] - k))]] = 1
+    return out
 
 
 @dataclass
@@ -58,14 +75,32 @@ class LanguageModel:
     weights: np.ndarray
     offsets: np.ndarray
 
-    def scores(self, cells: np.ndarray) -> np.ndarray:
-        return self.weights[cells].sum(axis=0) / np.sqrt(max(1, len(cells))) + self.offsets
+    def likeness(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Scores of texts without the offsets: the mean over a text's pieces, by their length."""
+        begin, end, text = text_pieces(offsets)
+        cells, out = gram_cells(data), np.zeros((len(offsets) - 1, len(self.languages)))
+        for lo in range(0, len(begin), _ROWS):
+            part = slice(lo, lo + _ROWS)
+            rows = _presence_rows(cells, begin[part], end[part], offsets[1:][text[part]])
+            scores = rows @ self.weights / np.sqrt(np.maximum(1, rows.sum(axis=1)))[:, None]
+            np.add.at(out, text[part], scores * (end[part] - begin[part])[:, None])
+        return out / np.maximum(1, np.diff(offsets))[:, None]
 
 
 def _presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct cells of up to ``SAMPLE_PIECES`` pieces of each text."""
     for batch in batches:
-        cells = pa.array([x.astype(np.int32).tobytes() for x in presence_cells(batch.column("text"))], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column("lang"), cells], names=["lang", "cells"])
+        rows, found = [], []
+        for lo, _, data, offsets in text_slices(batch.column("text"), 1 << 18):
+            begin, end, text = text_pieces(offsets)
+            cells, n = gram_cells(data), np.bincount(text)
+            for i in range(len(n)):
+                first = int(np.searchsorted(text, i))
+                for j in first + np.unique(np.linspace(0, n[i] - 1, SAMPLE_PIECES).astype(int)):
+                    own = _presence_rows(cells, begin[j : j + 1], end[j : j + 1], offsets[i + 1 : i + 2])
+                    rows.append(lo + i)
+                    found.append(np.flatnonzero(own[0]).astype(np.int32).tobytes())
+        yield pa.RecordBatch.from_arrays([batch.column("lang").take(pa.array(rows, pa.int64())), pa.array(found, pa.binary())], names=["lang", "cells"])
 
 
 def fit_languages(
@@ -81,8 +116,9 @@ def fit_languages(
 
     The languages take turns, so a rare language is represented like a common one.
     Texts that are null or without a label are left out.  Without any labelled text
-    the model knows no language.  The driver gets the sample's cells, at most
-    ``CELLS`` numbers a text, and solves one system of ``landmarks`` unknowns.
+    the model knows no language.  A long text is represented by ``SAMPLE_PIECES`` pieces.
+    The driver gets the sample's cells, at most ``CELLS`` numbers a piece, and solves one
+    system of ``landmarks`` unknowns.  Repeated rows count once.
     """
     labelled = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     keys = labelled.select(F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("copy"), key.alias("key")).distinct()
@@ -121,22 +157,26 @@ def _score(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model: LanguageModel = shared.value
         for batch in batches:
-            found, sure, alike = [], [], []
             texts = batch.column("_text")
-            for i, cells in enumerate(presence_cells(texts)):
-                text = texts[i].as_py()
-                if not model.languages or text is None or not _LETTER.search(text):
-                    found.append(UNKNOWN)
-                    sure.append(0.0)
-                    alike.append(0.0)
-                    continue
-                score = model.scores(cells)
-                best = int(score.argmax())
-                found.append(model.languages[best])
-                sure.append(float(min(1.0, max(0.0, score[best]))))
-                alike.append(float(score[best] - model.offsets[best]))
+            letter = np.array([t.is_valid and _LETTER.search(t.as_py()) is not None for t in texts], bool)
+            alike = np.zeros((len(texts), len(model.languages)))
+            if model.languages:
+                for lo, hi, data, offsets in text_slices(texts, 1 << 20):
+                    alike[lo:hi] = model.likeness(data, offsets)
+                best = (alike + model.offsets).argmax(axis=1)
+                alike = alike[np.arange(len(texts)), best]
+                sure = np.clip(alike + model.offsets[best], 0, 1)
+                found = pa.array(model.languages, pa.string()).take(pa.array(best))
+            else:
+                letter, alike, sure, found = np.zeros(len(texts), bool), np.zeros(len(texts)), np.zeros(len(texts)), pa.nulls(len(texts), pa.string())
+            known = pa.array(letter)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("_row"), pa.array(found, pa.string()), pa.array(sure, pa.float64()), pa.array(alike, pa.float64())],
+                [
+                    batch.column("_row"),
+                    pc.if_else(known, found, UNKNOWN),
+                    pa.array(np.where(letter, sure, 0.0)),
+                    pa.array(np.where(letter, alike, 0.0)),
+                ],
                 names=["_row", "lang_pred", "score", "likeness"],
             )
 
@@ -148,7 +188,9 @@ def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "tex
 
     The score ranks the known languages; one of them leads for any text.  The likeness is
     the part of it that comes from byte sequences shared with texts of the language, and
-    is near zero for a text in none of them.  The language is ``und`` with score and likeness 0 for a text that is null or has no letter.
+    is near zero for a text in none of them, however long.  The language is ``und`` with score
+    and likeness 0 for a text that is null or has no letter, and for all texts if the model
+    knows no language.  Repeated rows get equal results.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     rows = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("_row"), F.col(text_col).alias("_text"))

@@ -5,46 +5,43 @@ before slot ``floor(i / w)`` and must have come by slot ``ceil((i + 1) / w)``; e
 takes the released block with the earliest deadline.  At any point of the stream, each
 source has then had its weight's share to within less than one block.
 
-Weights are fractions of a fixed period, after which the schedule repeats.  So only one
-period is worked out, and the slot of any block follows from its number.
+The schedule covers the whole stream.  It is worked out from the sources' row counts alone
+and has at most ``MOST_SLOTS`` slots: in a longer stream the blocks are larger.
 """
 
 from __future__ import annotations
 
 import heapq
-from bisect import bisect_left
+from math import ceil
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardtide.llm.numbering import number_rows
 
 BLOCK_ROWS = 32
-PERIOD = 10_000
+MOST_SLOTS = 1 << 20
 # Target weights, where none are given: row counts to this power, which lifts small sources a little.
 SMOOTHING = 0.9
 
 
-def whole_shares(weights: dict[str, float], period: int) -> dict[str, int]:
-    """Slots of each source in a period: at least one, in total ``period``, as close to the weights as can be."""
+def block_shares(rows: dict[str, int], weights: dict[str, float], block_rows: int = BLOCK_ROWS) -> tuple[dict[str, int], int]:
+    """Blocks of each source in the shortest stream that holds all rows at the target weights, and the rows of a block."""
     total = sum(weights.values())
-    exact = {s: w / total * period for s, w in weights.items()}
-    shares = {s: max(1, int(x)) for s, x in exact.items()}
-    by_rest = sorted(exact, key=lambda s: (shares[s] - exact[s], s))
-    step = 1 if sum(shares.values()) < period else -1
-    while (left := abs(period - sum(shares.values()))) > 0:
-        for s in (by_rest if step > 0 else [s for s in reversed(by_rest) if shares[s] > 1])[:left]:
-            shares[s] += step
-    return shares
-
-
-def pfair_period(shares: dict[str, int]) -> list[str]:
-    """The source of each slot of a period, by earliest deadline among the released blocks."""
-    period = sum(shares.values())
-    releases = [[] for _ in range(period)]
+    length = max(n * total / weights[s] for s, n in rows.items())
+    block_rows = max(block_rows, int(-(-length // MOST_SLOTS)))
+    return {s: max(-(-n // block_rows), ceil(length * weights[s] / total / block_rows - 1e-9)) for s, n in rows.items()}, block_rows
+
+
+def pfair_order(shares: dict[str, int]) -> list[str]:
+    """The source of each slot, by earliest deadline among the released blocks."""
+    slots = sum(shares.values())
+    releases: list[list] = [[] for _ in range(slots)]
     for source, share in shares.items():
         for i in range(share):
-            releases[i * period // share].append((-(-(i + 1) * period // share), source))
+            releases[i * slots // share].append((-(-(i + 1) * slots // share), source))
     ready: list[tuple[int, str]] = []
     out = []
     for released in releases:
@@ -60,7 +57,6 @@ def mix_sources(
     order: list | None = None,
     weights: dict[str | None, float] | None = None,
     block_rows: int = BLOCK_ROWS,
-    period: int = PERIOD,
 ) -> DataFrame:
     """Arrange all rows into one stream in which each source has its target weight.
 
@@ -71,7 +67,8 @@ def mix_sources(
 
     ``weights`` maps sources to positive weights; a source it does not name takes the
     least of them.  Without weights they follow the sources' row counts (see
-    ``SMOOTHING``).  Rows with a null source are a source of their own.
+    ``SMOOTHING``).  Rows with a null source are a source of their own, and repeated rows
+    count as often as they come.  The length of a text does not matter.
     """
     key = F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit(""))
     order = order or [F.xxhash64(*df.columns)]
@@ -85,30 +82,19 @@ def mix_sources(
     else:
         named = {"" if s is None else f"={s}": w for s, w in weights.items()}
         targets = {s: named.get(s, min(named.values())) for s in rows}
-    shares = whole_shares(targets, max(period, 16 * len(rows)))
-    turns = pfair_period(shares)
-    slots: dict[str, list[int]] = {s: [] for s in rows}
-    for slot, source in enumerate(turns):
-        slots[source].append(slot)
-
-    def position_of(source: str, row: int) -> int:
-        block = row // block_rows
-        return (block // shares[source] * len(turns) + slots[source][block % shares[source]]) * block_rows + row % block_rows
-
-    end = max(position_of(s, n - 1) for s, n in rows.items()) + 1
-    periods, rest = divmod(-(-end // block_rows), len(turns))
-    # The blocks of a source in the whole stream hold so many epochs, the last perhaps in part.
-    epochs = {s: -(-(periods * shares[s] + bisect_left(slots[s], rest)) * block_rows // n) for s, n in rows.items()}
+    shares, block_rows = block_shares(rows, targets, block_rows)
+    names = sorted(rows)
+    turns = np.searchsorted(names, pfair_order(shares))
+    slots = {s: np.flatnonzero(turns == k) for k, s in enumerate(names)}
+    end = max(int(slots[s][(n - 1) // block_rows]) * block_rows + (n - 1) % block_rows for s, n in rows.items()) + 1
     spark = df.sparkSession
-    # One row per source, and one per slot of the period.
-    plan = spark.createDataFrame(
-        [(s, rows[s], shares[s], epochs[s], slots[s]) for s in sorted(rows)],
-        "_source string, _rows long, _share long, _epochs long, _slots array<long>",
-    )
-    at = numbered.join(F.broadcast(plan), "_source").withColumn("_epoch", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_epochs") - 1)))
+    sizes = spark.createDataFrame([(s, rows[s], -(-shares[s] * block_rows // rows[s])) for s in names], "_source string, _rows long, _epochs long")
+    columns = [np.repeat(names, [shares[s] for s in names]), np.concatenate([np.arange(shares[s]) for s in names]), np.concatenate([slots[s] for s in names])]
+    plan = spark.createDataFrame(pa.table(dict(zip(("_source", "_block", "_slot"), map(pa.array, columns), strict=True))))
+    # One row per source, and one per slot, of which there are MOST_SLOTS or little more.
+    at = numbered.join(F.broadcast(sizes), "_source").withColumn("_epoch", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_epochs") - 1)))
     at = at.withColumn("_place", F.col("_row_no") + F.col("_epoch") * F.col("_rows")).withColumn("_block", F.floor(F.col("_place") / block_rows))
-    turn = F.get("_slots", (F.col("_block") % F.col("_share")).cast("int"))
-    at = at.withColumn("_slot", F.floor(F.col("_block") / F.col("_share")) * len(turns) + turn)
+    at = at.join(F.broadcast(plan), ["_source", "_block"])
     at = at.withColumn("_position", F.col("_slot") * block_rows + F.col("_place") % block_rows).where(F.col("_position") < end)
     mix = F.struct(F.col("_position").alias("position"), F.col("_slot").alias("slot"), F.col("_block").alias("block"), F.col("_epoch").alias("epoch"))
     return at.select(*(F.col(f"`{c}`") for c in df.columns), mix.alias("_mix"))

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from cardtide.llm.chat import chat_windows, read_turns, token_estimate
-from cardtide.llm.mixing import mix_sources, pfair_period, whole_shares
+from cardtide.llm.mixing import block_shares, mix_sources, pfair_order
 from cardtide.llm.sharding import permuted, shard_rows
 
 
@@ -35,19 +35,26 @@ def test_shards_are_even_gapless_and_reproducible(documents):
 
 
 def test_every_source_stays_within_a_block_of_its_weight():
-    shares = whole_shares({"a": 0.5, "b": 0.31, "c": 0.17, "d": 0.0001, "e": 0.02}, 1000)
-    assert sum(shares.values()) == 1000 and min(shares.values()) == 1
-    taken = Counter()
-    for slot, source in enumerate(pfair_period(shares), 1):
+    rows = {"a": 2_000_000, "b": 31_000, "c": 5, "d": 700}
+    weights = {s: n**0.9 for s, n in rows.items()}
+    shares, block = block_shares(rows, weights)
+    length, total, taken = sum(shares.values()), sum(weights.values()), Counter()
+    for slot, source in enumerate(pfair_order(shares), 1):
         taken[source] += 1
-        assert all(abs(taken[s] - slot * share / 1000) < 1 for s, share in shares.items())
-    assert taken == shares
+        if slot % 97 == 0 or slot == length:
+            assert all(abs(taken[s] - slot * share / length) < 1 for s, share in shares.items())
+    assert taken == shares and block == 32
+    # Whole blocks are all that rounding adds: five documents take their 18 rows to within a block.
+    assert all(abs(shares[s] * block - 2_000_000 * w / weights["a"]) < block for s, w in weights.items()), total
+    # A stream too long for a schedule of small blocks has larger ones.
+    shares, block = block_shares({"a": 10**10, "b": 10**9}, {"a": 2.0, "b": 1.0})
+    assert sum(shares.values()) <= (1 << 20) + 2 and block > 32 and shares["a"] * block >= 10**10
 
 
 def test_mix_keeps_every_row_and_reaches_the_weights(spark):
     rows = [(i, "big") for i in range(600)] + [(1000 + i, "small") for i in range(90)] + [(2000 + i, None) for i in range(60)]
     docs = spark.createDataFrame(rows, "doc_id long, source string")
-    mixed = mix_sources(docs, weights={"big": 2, "small": 1, None: 1}, block_rows=10, period=100).collect()
+    mixed = mix_sources(docs, weights={"big": 2, "small": 1, None: 1}, block_rows=10).collect()
     assert {r.doc_id for r in mixed} == {i for i, _ in rows}
     assert len({r["_mix"].position for r in mixed}) == len(mixed)
     blocks = Counter(source for source, _ in {(r.source, r["_mix"].slot) for r in mixed})
@@ -58,7 +65,7 @@ def test_mix_keeps_every_row_and_reaches_the_weights(spark):
 def test_small_sources_that_start_over_keep_their_weight(spark):
     sizes = {"big": 4000, "odd": 33, "tiny": 5}
     docs = spark.createDataFrame([(i, s) for s, n in sizes.items() for i in range(n)], "doc_id long, source string")
-    mixed = mix_sources(docs, weights={"big": 2, "odd": 1, "tiny": 1}, period=100).collect()
+    mixed = mix_sources(docs, weights={"big": 2, "odd": 1, "tiny": 1}).collect()
     taken = Counter(r.source for r in mixed)
     assert taken["big"] == 4000
     assert abs(taken["odd"] - 2000) <= 32 and abs(taken["tiny"] - 2000) <= 32

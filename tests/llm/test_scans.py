@@ -119,3 +119,21 @@ def test_licenses_that_resemble_each_other(documents):
     rows = [(i, f"{prose(i, 30)}. {text}. {prose(90 + i, 30)}") for i, text in enumerate(texts.values())]
     found = {r.id: [s.license for s in r.licenses] for r in find_licenses(documents(rows)).collect()}
     assert [found[i] for i in range(len(texts))] == [[name] for name in texts]
+
+
+def test_long_texts_keep_their_language(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    joined = {r.lang: " ".join(r.texts) for r in docs.groupBy("lang").agg(F.collect_list("text").alias("texts")).collect() if r.lang}
+    # Texts of a few million characters, and letter noise of the same length, made up for the test.
+    long = [(lang, text * (3_000_000 // len(text) + 1)) for lang, text in joined.items()]
+    noise = "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyz    ", k=3_000_000))
+    rows = [(-1 - i, text, None) for i, (_, text) in enumerate(long)] + [(-100, noise, None), (-101, "½ ² ①", None)]
+    model = fit_languages(docs, F.xxhash64("doc_id"))
+    more = spark.createDataFrame(rows, docs.schema)
+    found = {r.doc_id: r["_language"] for r in predict_language(more, model).collect()}
+    assert [found[-1 - i].lang for i in range(len(long))] == [lang for lang, _ in long]
+    assert found[-101].lang == "und"
+    kept = {r.doc_id for r in keep_known_languages(spark, docs.union(more), sf001).where("doc_id < 0").collect()}
+    assert kept == {-1 - i for i in range(len(long))}
+    unlabelled = docs.union(more).withColumn("lang", F.lit(None).cast("string"))
+    assert keep_known_languages(spark, unlabelled, sf001).count() == unlabelled.where(F.col("text").rlike("\\p{L}")).count()
