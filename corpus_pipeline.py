@@ -23,8 +23,13 @@ LEAST_LIKENESS = 0.15
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or resemble none of the labelled languages."""
+    """Drop texts that are null, have no letter, or resemble none of the labelled languages.
+
+    Without any labelled text no language can be told from another: then every text with a letter stays.
+    """
     model = fit_languages(docs, F.xxhash64("doc_id"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     language = F.col("_language")
     known = (language["lang"] != UNKNOWN) & (language["likeness"] >= LEAST_LIKENESS)
     return predict_language(docs, model).where(known).drop("_language")
