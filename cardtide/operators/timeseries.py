@@ -27,6 +27,7 @@ from cardtide.operators.joins import interval_join
 from cardtide.operators.ticks import KEY, TICK_COLUMNS
 
 HOUR_BUCKET_MS = 3_600_000
+DAY_BUCKET_MS = 86_400_000
 # Weights of the time-weighted mean are whole multiples of this many milliseconds.
 WEIGHT_QUANTUM_MS = 86_400
 
@@ -190,6 +191,25 @@ def asof_bookends(segments: DataFrame, calendar: DataFrame, key: list[str] = KEY
     return j.select(*key, "season", "boundary", "boundary_ms", "ts_ms", "price")
 
 
+def prices_before(ticks: DataFrame, events: DataFrame, key: list[str] = KEY, at: str = "at_ms", bucket_ms: int = DAY_BUCKET_MS) -> DataFrame:
+    """The latest price strictly before each event, where every series has event times of its own.
+
+    ``events`` holds ``key`` and the time ``at``; repeats count once, and an event without an earlier
+    tick has no row.  At equal times the highest price holds.
+
+    A series is never sorted.  Its ticks shrink to the last one of each day, in each task first;
+    an event takes the last of the days before its own, or a tick of its own day.
+    """
+    events = events.select(*key, F.col(at).alias("_at")).distinct().withColumn("_day", F.floor(F.col("_at") / bucket_ms))
+    ticks = ticks.withColumn("_day", F.floor(F.col("ts_ms") / bucket_ms))
+    latest = F.max(F.struct("ts_ms", "price")).alias("_last")
+    days = ticks.groupBy(*key, "_day").agg(latest).withColumnRenamed("_day", "_tick_day")
+    earlier = days.join(events, key).where("_tick_day < _day").select(*key, "_at", "_last")
+    same_day = ticks.join(events, [*key, "_day"]).where("ts_ms < _at").select(*key, "_at", F.struct("ts_ms", "price").alias("_last"))
+    found = earlier.union(same_day).groupBy(*key, "_at").agg(F.max("_last").alias("_last"))
+    return found.select(*key, F.col("_at").alias(at), "_last.ts_ms", "_last.price")
+
+
 def ticks_in_season(ticks: DataFrame, calendar: DataFrame, key: list[str] = KEY, closed: bool = True) -> DataFrame:
     """Distinct ticks with the seasons containing them, ``[B, E]`` (or ``(B, E)`` when not closed)."""
     cal = calendar.select("season", F.col("begin_ms").alias("_B"), F.col("end_ms").alias("_E"))
@@ -287,6 +307,7 @@ __all__ = [
     "latest_prices",
     "monthly_price_stats",
     "price_moves",
+    "prices_before",
     "recent_price",
     "season_mean",
     "season_volatility",

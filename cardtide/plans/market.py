@@ -8,8 +8,6 @@ it into one column per season.
 
 from __future__ import annotations
 
-import warnings
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +16,7 @@ from cardtide.operators import calendar as calendar_ops
 from cardtide.operators import market as mk
 from cardtide.operators import timeseries as ts
 from cardtide.operators.calendar import fold_name, legal_set_keys
+from cardtide.operators.market import forecast_market
 from cardtide.operators.ticks import KEY, clean_ticks
 from cardtide.plans.seasonal import _calendar, _ticks, seasonal_twa_frame
 from cardtide.plans.sql_fragments import CALENDAR_CTE, clean_ticks_cte, twa_sql
@@ -297,48 +296,6 @@ def default_cutoff(spark: SparkSession, tables_dir: str) -> int:
     return seasons[-2] if len(seasons) > 1 else seasons[-1]
 
 
-def forecast_market(series: DataFrame, cutoff: int, next_sets: int = 5) -> float | None:
-    """Least-squares forecast of the market at ``cutoff + 1`` from ``(season, n, y)`` rows.
-
-    Regressors: intercept, season, n, n^2, sqrt(n), sin(n).  While n takes at most
-    five levels, these functions of n span the level indicators, so the fit is
-    the within-level model: ``mean_y(n) + b * (t - mean_s(n))`` with ``b`` the
-    pooled within-level slope, computed here with two small aggregations.  With
-    more levels the full design is solved by MLlib's linear regression.
-    """
-    data = series.where(F.col("season") <= F.lit(cutoff)).select(
-        F.col("season").cast("double").alias("s"), F.col("n").cast("double").alias("n"), F.col("y").cast("double").alias("y")
-    )
-    levels = mk.distinct_values(data, "n")
-    t = float(cutoff + 1)
-    if len(levels) <= 5 and float(next_sets) in levels:
-        by_n = data.groupBy("n").agg(F.avg("s").alias("ms"), F.avg("y").alias("my"))
-        dev = data.join(by_n, "n").select(
-            ((F.col("s") - F.col("ms")) * (F.col("y") - F.col("my"))).alias("sxy"),
-            ((F.col("s") - F.col("ms")) * (F.col("s") - F.col("ms"))).alias("sxx"),
-        )
-        sums = dev.agg(F.sum("sxy").alias("sxy"), F.sum("sxx").alias("sxx")).first()
-        b = (sums["sxy"] / sums["sxx"]) if sums["sxx"] else 0.0
-        row = by_n.where(F.col("n") == F.lit(float(next_sets))).first()
-        return float(row["my"] + b * (t - row["ms"]))
-    if float(next_sets) not in levels:
-        warnings.warn("next_sets was not seen in training; the forecast depends on the solver", stacklevel=2)
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import LinearRegression
-
-    def basis(df: DataFrame) -> DataFrame:
-        return df.select(
-            "s", "n", "y", (F.col("n") ** 2).alias("n2"), F.sqrt("n").alias("nr"), F.sin("n").alias("ns")
-        )
-
-    assembler = VectorAssembler(inputCols=["s", "n", "n2", "nr", "ns"], outputCol="features")
-    model = LinearRegression(featuresCol="features", labelCol="y", regParam=0.0, solver="normal").fit(
-        assembler.transform(basis(data))
-    )
-    point = data.sparkSession.createDataFrame([(t, float(next_sets), 0.0)], "s double, n double, y double")
-    return float(model.transform(assembler.transform(basis(point))).first()["prediction"])
-
-
 def market_series(spark: SparkSession, tables_dir: str, version: int = 2) -> DataFrame:
     """``(season, n, y)``: total legal market and number of legal sets per season."""
     total = market_size_frame(spark, tables_dir, version).where(F.col("rarity").isNull()).select("season", F.col("market").alias("y"))
