@@ -64,21 +64,22 @@ def creature_ext_columns(power="power", toughness="toughness", cmc="cmc") -> dic
     static = kind == "static"
     p = static_int(power, kind)
     t = static_int(toughness, kind)
-    s = p + t
-    prod = p * t
+    s = p.cast("double") + t.cast("double")
+    prod = p.cast("double") * t.cast("double")
     return {
-        "pt_sum": F.when(static, s),
-        "pt_prod": F.when(static, prod),
-        "pt_sqrt": F.when(static & (prod >= 0), F.sqrt(prod.cast("double"))),
+        # A sum or product beyond an int is null; the measures from it are not.
+        "pt_sum": F.when(static, F.try_add(p, t)),
+        "pt_prod": F.when(static, F.try_multiply(p, t)),
+        "pt_sqrt": F.when(static & (prod >= 0), F.sqrt(prod)),
         "cmc_per_pt_sum": F.when(static & (s != 0), _c(cmc) / s),
-        "cmc_per_pt_sqrt": F.when(static & (prod > 0), _c(cmc) / F.sqrt(prod.cast("double"))),
+        "cmc_per_pt_sqrt": F.when(static & (prod > 0), _c(cmc) / F.sqrt(prod)),
     }
 
 
 def loyalty_columns(loyalty="loyalty") -> dict[str, Column]:
     """An optional minus sign and digits only is a static loyalty; anything else is 0 and variable."""
     c = _c(loyalty)
-    ok = c.isNotNull() & c.rlike(r"^-?[0-9]+$")
+    ok = c.isNotNull() & c.rlike(r"^-?[0-9]+\z")
     return {
         "loyalty_n": F.when(ok, c.try_cast("int")).otherwise(F.lit(0)),
         "l_type": F.when(ok, "static").otherwise("variable"),

@@ -15,7 +15,7 @@ MS_PER_DAY = 86_400_000
 def epoch_ms_from_text(col: str | Column = "timestamp") -> Column:
     """Epoch milliseconds from text that is all digits after trimming spaces; NULL otherwise."""
     text = F.trim(F.col(col) if isinstance(col, str) else col)
-    return F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
 
 
 def valid_price(col: str | Column = "price") -> Column:

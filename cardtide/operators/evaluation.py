@@ -55,8 +55,11 @@ def labelled_cards(cards: DataFrame, clean_ticks_v: DataFrame) -> DataFrame:
 
 
 def release_split(labelled: DataFrame, card_sets: DataFrame, cutoff: str = "2019-01-01") -> DataFrame:
-    """Add ``role``: train for sets released before ``cutoff``, test on or after; undated rows drop."""
-    sets = card_sets.select(F.col("name").alias("setname"), "released_at").dropDuplicates(["setname"])
+    """Add ``role``: train for sets released before ``cutoff``, test on or after; undated rows drop.
+
+    A set that is listed twice has its earliest date.
+    """
+    sets = card_sets.groupBy(F.col("name").alias("setname")).agg(F.min("released_at").alias("released_at"))
     small = sets
     role = F.when(F.col("released_at") < F.to_date(F.lit(cutoff)), "train").when(
         F.col("released_at") >= F.to_date(F.lit(cutoff)), "test"

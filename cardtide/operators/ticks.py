@@ -32,15 +32,6 @@ def clean_ticks(raw: DataFrame, version: int | None = 2) -> DataFrame:
     return df.where(valid_price("price")).select(*KEY, ts.alias("ts_ms"), "price").where(F.col("ts_ms").isNotNull())
 
 
-def distinct_ticks(ticks: DataFrame) -> DataFrame:
-    """One row per distinct ``(key, ts_ms, price)``.
-
-    The shuffle hashes on all five columns, so a card holding a large share of
-    all ticks is still spread over many tasks.
-    """
-    return ticks.dropDuplicates(TICK_COLUMNS)
-
-
 def validate_ticks(raw: DataFrame) -> DataFrame:
     """Tag every raw tick row with the first matching quality reason.
 
@@ -55,14 +46,15 @@ def validate_ticks(raw: DataFrame) -> DataFrame:
     share of all rows leaves each task as one row.  The conflict check then
     partitions the collapsed rows by card, version and time: a hot card is spread
     over its many times, and one time holds at most one row per distinct price
-    and timestamp spelling, however often those rows were stored.
+    and timestamp spelling, however often those rows were stored.  Times that are no
+    number, or too large for one, are compared as text; the latter are valid.
     """
     cols = ["cardname", "setname", "timestamp", "price", "rarity", "version"]
-    slot = ["cardname", "setname", "rarity", "version", "_ts_ms"]
+    slot = ["cardname", "setname", "rarity", "version", "_time"]
     grouped = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).withColumn(
-        "_ts_ms", epoch_ms_from_text("timestamp")
+        "_time", F.regexp_replace(F.trim("timestamp"), "^0+(?=[0-9])", "")
     )
-    bad_ts = F.col("_ts_ms").isNull()
+    bad_ts = ~F.coalesce(F.col("_time").rlike(r"^[0-9]+\z"), F.lit(False))
     bad_price = ~valid_price("price") | (F.col("price") <= 0)
     tagged = grouped.withColumn("_first", F.when(bad_ts, "bad_timestamp").when(bad_price, "bad_price"))
     valid = F.col("_first").isNull()

@@ -78,7 +78,7 @@ def temporal_holdout(spark: SparkSession, tables_dir: str, holdout_set: str | No
     card_sets = Tables(spark, tables_dir).card_sets
     if holdout_set is None or season is None:
         holdout_set, season = default_holdout(twa, card_sets)
-    sets = card_sets.select(F.col("name").alias("setname"), "released_at")
+    sets = card_sets.groupBy(F.col("name").alias("setname")).agg(F.min("released_at").alias("released_at"))
     h_date = sets.where(F.col("setname") == F.lit(holdout_set)).select("released_at").first()
     if h_date is None or h_date[0] is None:
         raise ValueError(f"set {holdout_set!r} has no release date")

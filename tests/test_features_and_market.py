@@ -143,3 +143,23 @@ def test_hash_split_is_stable_and_fair(spark):
     assert a.exceptAll(b).count() == 0
     folds = ids.select(ev.fold_of(42, 5).alias("f")).groupBy("f").count().collect()
     assert sorted(r["f"] for r in folds) == [1, 2, 3, 4, 5]
+
+
+def test_large_stats_and_line_breaks(spark):
+    from cardtide.functions.cards import creature_ext_columns, loyalty_columns
+
+    rows = [("99999", "99999", 2.0, "3"), ("2", "8", 5.0, "3\n"), ("2", None, 1.0, None)]
+    cards = spark.createDataFrame(rows, "power string, toughness string, cmc double, loyalty string")
+    found = cards.select(*(c.alias(n) for n, c in (creature_ext_columns() | loyalty_columns()).items())).collect()
+    assert (found[0].pt_sum, found[0].pt_prod, found[0].pt_sqrt) == (199998, None, 99999.0)
+    assert tuple(found[1])[:5] == (10, 16, 4.0, 0.5, 1.25) and tuple(found[2])[:5] == (None,) * 5
+    assert [(r.loyalty_n, r.l_type) for r in found] == [(3, "static"), (0, "variable"), (0, "variable")]
+
+
+def test_times_too_large_for_a_number_are_valid(spark):
+    from cardtide.operators.ticks import validate_ticks
+
+    rows = [("a", "s", "9" * 20, 1.0, "rare", 2), ("a", "s", "9" * 20, 2.0, "rare", 2), ("a", "s", "12\n", 1.0, "rare", 2), ("a", "s", " 012 ", 1.0, "rare", 2)]
+    ticks = spark.createDataFrame(rows, "cardname string, setname string, timestamp string, price double, rarity string, version int")
+    found = {(r.timestamp, r.price): r.reason for r in validate_ticks(ticks).collect()}
+    assert found == {("9" * 20, 1.0): "conflict", ("9" * 20, 2.0): "ok", ("12\n", 1.0): "bad_timestamp", (" 012 ", 1.0): "ok"}
