@@ -24,6 +24,8 @@ from cardtide.operators.pipeline import CardFeaturizer, PriceFromPrediction
 from cardtide.operators.stages import RmsleEvaluator
 
 BASELINE = "baseline"
+# Boosting runs many short jobs over the same rows; few tasks for a small table keep them short.
+ROWS_PER_TASK = 50_000
 
 
 class RarityMean(Estimator):
@@ -106,7 +108,7 @@ def compare_models(
     if BASELINE in models:
         raise ValueError(f"the name {BASELINE!r} is taken by the rarity means")
     metric = metric or RmsleEvaluator(predictionCol="y_pred", labelCol="y")
-    rows = labelled.withColumn("_fold", ev.fold_of(seed, k)).cache()
+    rows = labelled.withColumn("_fold", ev.fold_of(seed, k)).coalesce(1 + labelled.count() // ROWS_PER_TASK).cache()
     every = {BASELINE: RarityMean(), **models}
 
     def run(task: tuple[str, int]) -> Score:
@@ -149,7 +151,7 @@ def out_of_fold(rows: DataFrame, model: Callable[[], Estimator], keep: list[str]
 
     Training rows are dealt and sorted by id, so a fit does not depend on the order they come in.
     """
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = 1 + rows.count() // ROWS_PER_TASK
     folds = distinct_values(rows, "_fold")
 
     def priced(fold: int) -> DataFrame:
