@@ -37,15 +37,17 @@ class RarityMean(Estimator):
 
 
 class ByRarity(Estimator):
-    """One model per rarity; a rarity without training cards gets its prior, or null without one."""
+    """One model per rarity, fitted side by side; a rarity without training cards gets its prior, or null without one."""
 
     def __init__(self, model: Estimator, priors: dict[str, float] = RARITY_PRIORS) -> None:
         super().__init__()
         self.model, self.priors = model, priors
 
     def _fit(self, dataset: DataFrame) -> Model:
-        fitted = {r: self.model.fit(dataset.where(F.col("rarity") == r)) for r in distinct_values(dataset, "rarity")}
-        return _ByRarity(fitted, self.priors)
+        rarities = distinct_values(dataset, "rarity")
+        with ThreadPoolExecutor(max_workers=max(1, min(4, len(rarities)))) as pool:
+            fitted = list(pool.map(lambda r: self.model.fit(dataset.where(F.col("rarity") == r)), rarities))
+        return _ByRarity(dict(zip(rarities, fitted, strict=True)), self.priors)
 
 
 class _ByRarity(Model):

@@ -19,6 +19,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardtide.operators.market import distinct_values
 from cardtide.sources.snapshots import path_exists
@@ -28,7 +29,7 @@ MARKER = "_marker"
 
 
 def key_bucket(cols: list[str], buckets: int = BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
+    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("bigint")
 
 
 def overwrite_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
@@ -53,14 +54,15 @@ def append_batch(batch: DataFrame, store: str, batch_id: int) -> None:
     overwrite_partitions(batch.withColumn("batch_id", F.lit(int(batch_id))), store, ["bucket", "batch_id"])
 
 
-def read_buckets(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame:
-    return spark.read.parquet(path).where(F.col("bucket").isin(buckets))
+def read_buckets(spark: SparkSession, path: str, schema: StructType, buckets: list[int]) -> DataFrame:
+    """Stored rows of the given buckets; files of other buckets are not opened."""
+    return spark.read.schema(schema).parquet(path).where(F.col("bucket").isin(buckets)).select(*schema.names)
 
 
 def replace_buckets(result: DataFrame, path: str, buckets: list[int], template_cols: list[str]) -> None:
     """Write ``result`` (with a ``bucket`` column) over the given buckets of ``path``, one marker row each."""
     spark = result.sparkSession
-    markers = spark.createDataFrame([(b,) for b in buckets], "bucket int").select(
+    markers = spark.createDataFrame([(b,) for b in buckets], "bucket bigint").select(
         *[F.lit(None).cast(result.schema[c].dataType).alias(c) for c in template_cols],
         F.lit(True).alias(MARKER),
         "bucket",
@@ -80,37 +82,33 @@ def read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def maintain(
     spark: SparkSession,
     stream: DataFrame,
-    bucket_cols: list[str],
+    bucket: Column,
     store: str,
     result: str,
     recompute: Callable[[DataFrame], DataFrame],
     checkpoint: str,
-    buckets: int = BUCKETS,
-    result_bucket_cols: list[str] | None = None,
     reduce_batch: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Run ``stream`` to the end of its input, keeping ``result`` equal to ``recompute(all rows)``.
 
-    ``recompute`` must be a per-key computation over rows whose keys hash to the
-    same bucket (it receives every stored row of the touched buckets); its output
-    is bucketed by ``result_bucket_cols`` (default ``bucket_cols``), which must
-    hash like the input key.  When the result can be merged from partial results
+    ``recompute`` must work per bucket: it receives every stored row of the touched
+    buckets, and ``bucket`` must give the same number on its rows as on the input.
+    When the result can be merged from partial results
     (``recompute(a + b) == recompute(reduce(a) + reduce(b))``), ``reduce_batch``
     shrinks each batch before it is stored, so the store holds partial results
     instead of raw rows.
     """
-    out_cols = result_bucket_cols or bucket_cols
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         reduced = reduce_batch(batch) if reduce_batch is not None else batch
-        keyed = reduced.withColumn("bucket", key_bucket(bucket_cols, buckets)).cache()
+        keyed = reduced.withColumn("bucket", bucket).cache()
         try:
             touched = distinct_values(keyed, "bucket")
             if not touched:
                 return
             append_batch(keyed, store, batch_id)
-            rows = read_buckets(spark, store, touched).drop("batch_id")
-            out = recompute(rows.drop("bucket")).withColumn("bucket", key_bucket(out_cols, buckets))
+            rows = read_buckets(spark, store, keyed.schema, touched)
+            out = recompute(rows.drop("bucket")).withColumn("bucket", bucket)
             replace_buckets(out, result, touched, [c for c in out.columns if c != "bucket"])
         finally:
             keyed.unpersist()

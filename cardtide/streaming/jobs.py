@@ -17,7 +17,8 @@ from cardtide.operators.calendar import season_calendar
 from cardtide.operators.ticks import KEY, clean_ticks
 from cardtide.session import work_dir
 from cardtide.sources.tables import PRICE_PAGES, PRICE_TICKS, Tables
-from cardtide.streaming.incremental import maintain, read_result
+from cardtide.streaming.incremental import key_bucket, maintain, read_result
+from cardtide.streaming.spans import SPAN_SUMMARY, in_spans, season_means, span_bucket, summarize_spans
 
 # Columns that name a price series.
 SERIES = "cardname string, setname string, rarity string"
@@ -44,29 +45,34 @@ def streaming_latest_prices(
     # Latest prices merge: the latest of per-batch latest prices is the latest overall,
     # so the store keeps one row per card and price at each batch's latest time.
     maintain(
-        spark, ticks, KEY, f"{base}/store", f"{base}/result", ts.latest_prices, f"{base}/checkpoint",
+        spark, ticks, key_bucket(KEY), f"{base}/store", f"{base}/result", ts.latest_prices, f"{base}/checkpoint",
         reduce_batch=ts.latest_prices,
     )
     return read_result(spark, f"{base}/result", f"{SERIES}, ts_ms bigint, price double")
 
 
 def streaming_season_twa(
-    spark: SparkSession, tables_dir: str, version: int = 2, state_dir: str | None = None, stream: DataFrame | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    version: int = 2,
+    state_dir: str | None = None,
+    stream: DataFrame | None = None,
+    buckets: int = 8,
 ) -> DataFrame:
-    """Every card's seasonal time-weighted mean maintained as ticks stream in; late ticks revise seasons."""
+    """Every card's seasonal time-weighted mean maintained as ticks stream in; late ticks revise seasons.
+
+    Each batch renews the span summaries of the years and card groups it has ticks for, and
+    reads no others; the means come from the summaries.  ``buckets`` is the number of card
+    groups; it and the season calendar stay the same for all runs on one ``state_dir``.
+    """
     base = _state_dir(spark, "stream-twa", state_dir)
     src = stream if stream is not None else table_stream(spark, tables_dir, "price_ticks", PRICE_TICKS)
-    ticks = clean_ticks(src, version)
-    calendar = season_calendar(Tables(spark, tables_dir).seasons).cache()
-
-    def recompute(rows: DataFrame) -> DataFrame:
-        return ts.season_weighted_average(ts.tick_segments(rows), calendar)
-
-    try:
-        maintain(spark, ticks, KEY, f"{base}/store", f"{base}/result", recompute, f"{base}/checkpoint")
-    finally:
-        calendar.unpersist()
-    return read_result(spark, f"{base}/result", f"{SERIES}, season int, twa double")
+    calendar = season_calendar(Tables(spark, tables_dir).seasons)
+    ticks = in_spans(clean_ticks(src, version), calendar)
+    maintain(
+        spark, ticks, span_bucket(buckets), f"{base}/store", f"{base}/result", summarize_spans, f"{base}/checkpoint"
+    )
+    return season_means(read_result(spark, f"{base}/result", SPAN_SUMMARY), calendar)
 
 
 def streaming_tick_ingest(
@@ -87,8 +93,7 @@ def streaming_tick_ingest(
 
     try:
         maintain(
-            spark, pages, ["page_key"], f"{base}/store", f"{base}/result", recompute, f"{base}/checkpoint",
-            result_bucket_cols=["page_key"],
+            spark, pages, key_bucket(["page_key"]), f"{base}/store", f"{base}/result", recompute, f"{base}/checkpoint"
         )
     finally:
         cards.unpersist()

@@ -6,6 +6,8 @@ import json
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from cardtide.sources import landing, sinks
 from cardtide.sources.tables import CARDS
 
@@ -41,18 +43,30 @@ def test_catalog_csv_round_trip(spark):
     assert _rows(back) == _rows(want)
 
 
-def test_version_removal_only_in_own_store(spark, sf0001):
-    import pytest
-
+def test_clearing_a_version_with_missing_and_quoted_rarities(spark):
     from cardtide.plans import ingest
+    from cardtide.sources.tables import PRICE_TICKS
 
     folder = tempfile.mkdtemp(prefix="cardtide-store-")
-    with pytest.raises(ValueError):
-        ingest.drop_version(spark, folder, 1)
-    store = ingest.build_tick_store(spark, sf0001, os.path.join(folder, "ticks"))
-    ingest.drop_version(spark, store, 1)
-    assert not os.path.exists(os.path.join(store, "version=1"))
-    assert os.path.exists(os.path.join(store, "version=2"))
+    # Made-up ticks whose rarities are awkward as folder names.
+    rows = [("a", "Set", "1", 1.0, r, v) for r in (None, "it's", "50%/x=1", "rare") for v in (1, 2)]
+    spark.createDataFrame(rows, PRICE_TICKS).write.parquet(os.path.join(folder, "price_ticks.parquet"))
+    left = ingest.clear_price_version(spark, folder, 1)
+    assert {tuple(r) for r in left.collect()} == {(2, r, 1) for r in (None, "it's", "50%/x=1", "rare")}
+
+
+def test_clearing_a_version_of_a_named_store(spark, sf0001):
+    from cardtide.plans import ingest
+
+    folder = os.path.join(tempfile.mkdtemp(prefix="cardtide-store-"), "ticks")
+    ingest.build_tick_store(spark, sf0001, folder, "named_ticks")
+    before = spark.table("named_ticks")
+    kept = before.where("version <> 1").groupBy("version", "rarity").count()
+    assert not before.where("version = 1").isEmpty()
+    assert _rows(ingest.clear_price_version(spark, sf0001, 1, "named_ticks")) == _rows(kept)
+    assert _rows(ingest.clear_price_version(spark, sf0001, 1, "named_ticks")) == _rows(kept)
+    spark.sql("DROP TABLE named_ticks")
+    assert os.path.exists(os.path.join(folder, "version=1"))
 
 
 def test_merge_never_writes_over_a_stopped_snapshot(spark):
@@ -74,6 +88,14 @@ def test_merge_never_writes_over_a_stopped_snapshot(spark):
     with open(os.path.join(stopped, "part-0.txt"), "w") as fh:
         fh.write("partial")
     assert keyed.committed_snapshots(spark, table) == [1]
-    assert keyed.merge_latest(spark, table, first) == 3
+    assert keyed.merge_latest(spark, table, first) == 1
+    page = first.where("page_id = 1")
+    again = page.withColumn("page_id", F.lit(9).cast("bigint")).withColumn("html", F.lit("<p>9</p>"))
+    before = keyed.current_parts(spark, table)
+    assert keyed.merge_latest(spark, table, again) == 3
     assert os.path.exists(os.path.join(stopped, "part-0.txt"))
-    assert keyed.read_latest(spark, table).count() == 2
+    after = keyed.current_parts(spark, table)
+    # The other page's part stays where it was, and the older fetch coming again changes nothing.
+    assert sum(before[p] != after[p] for p in before) == 1 and len(before) == 2
+    assert keyed.merge_latest(spark, table, page) == 3
+    assert _rows(keyed.read_latest(spark, table).select("page_id", "html")) == [(2, "<p>2</p>"), (9, "<p>9</p>")]

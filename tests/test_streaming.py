@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
@@ -9,8 +10,10 @@ import pytest
 
 from cardtide.operators import timeseries as ts
 from cardtide.operators.calendar import season_calendar
-from cardtide.sources.tables import PRICE_TICKS, SEASONS
+from cardtide.operators.ticks import clean_ticks
+from cardtide.sources.tables import PRICE_TICKS, SEASONS, Tables
 from cardtide.streaming import jobs
+from cardtide.streaming.spans import in_spans, season_means, span_bucket, summarize_spans
 
 DAY = 86_400_000
 
@@ -40,8 +43,6 @@ BATCHES = [
 
 def _expected_twa(spark, rows, seasons_path):
     ticks = spark.createDataFrame(rows, PRICE_TICKS)
-    from cardtide.operators.ticks import clean_ticks
-
     cal = season_calendar(spark.read.parquet(seasons_path))
     out = ts.season_weighted_average(ts.tick_segments(clean_ticks(ticks)), cal)
     return {(r["cardname"], r["season"]): r["twa"] for r in out.collect()}
@@ -77,6 +78,55 @@ def test_streaming_twa_and_latest_with_late_rows_and_restart(spark):
     assert got == [("a", 25 * DAY, 6.0), ("b", 35 * DAY, 3.0), ("b", 35 * DAY, 5.0)]
 
 
+def test_a_late_tick_opens_only_its_own_span_files(spark):
+    base = _tables(spark)
+    incoming, state = os.path.join(base, "incoming"), os.path.join(base, "state")
+    os.makedirs(incoming)
+    rows = [_tick(c, d, 1 + d % 7) for c in "abcdefgh" for d in range(1, 1500, 9)]
+
+    def run():
+        stream = spark.readStream.schema(PRICE_TICKS).parquet(os.path.join(incoming, "*"))
+        return jobs.streaming_season_twa(spark, base, state_dir=state, stream=stream)
+
+    _write(spark, incoming, "part0", rows, PRICE_TICKS)
+    run()
+    late = _tick("c", 14, 50)
+    bucket = spark.createDataFrame([("c", "Set", "rare", 9 * DAY)], "cardname string, setname string, rarity string, span bigint")
+    own = bucket.select(span_bucket(8)).first()[0]
+    folders = [f for f in glob.glob(os.path.join(state, "store", "bucket=*")) if not f.endswith(f"bucket={own}")]
+    assert len(folders) > 10
+    summaries = {f: os.stat(f).st_mtime_ns for f in glob.glob(os.path.join(state, "result", "*", "*.parquet"))}
+    # The other spans' ticks are deliberately made unreadable: the batch must not need them.
+    for file in (f for folder in folders for f in glob.glob(os.path.join(folder, "*", "*"))):
+        with open(file, "wb") as fh:
+            fh.write(b"unreadable")
+    _write(spark, incoming, "part1", [late], PRICE_TICKS)
+    got = {(r["cardname"], r["season"]): r["twa"] for r in run().collect()}
+    assert got == pytest.approx(_expected_twa(spark, [*rows, late], os.path.join(base, "seasons.parquet")))
+    changed = [f for f, at in summaries.items() if not os.path.exists(f) or os.stat(f).st_mtime_ns != at]
+    assert {os.path.basename(os.path.dirname(f)) for f in changed} == {f"bucket={own}"}
+
+
+def test_means_from_spans_equal_those_from_ticks(spark, odd, sf0001):
+    seasons = [("1/10/1970", "1/20/1970", 1), ("1/20/1970", "2/10/1970", 2), ("1/15/1970", "8/1/1970", 3)]
+    calendar = season_calendar(spark.createDataFrame(seasons, SEASONS))
+    # Ticks on the bounds of touching and overlapping seasons, at equal times, and one at the greatest time.
+    days = [(c, d, p) for c, ds in {"a": [9, 19, 19, 20], "b": [19], "c": [40, 31, 300], "d": [14, 14, 95, 181]}.items() for p, d in enumerate(ds, 1)]
+    ticks = spark.createDataFrame([_tick(*t) for t in days] + [("e", "Set", str(2**63 - 1), 1.0, "rare", 2)], PRICE_TICKS)
+    cases = [(ticks, calendar)]
+    cases += [(Tables(spark, t).price_ticks, season_calendar(Tables(spark, t).seasons)) for t in (odd, sf0001)]
+    for raw, cal in cases:
+        clean = clean_ticks(raw)
+        got, want = (
+            {tuple(r)[:4]: r["twa"] for r in df.collect()}
+            for df in (
+                season_means(summarize_spans(in_spans(clean, cal)), cal),
+                ts.season_weighted_average(ts.tick_segments(clean), cal),
+            )
+        )
+        assert want and got == pytest.approx(want)
+
+
 def test_a_stream_without_files_gives_an_empty_table(spark):
     base = _tables(spark)
     incoming = os.path.join(base, "none-yet")
