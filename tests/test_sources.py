@@ -6,6 +6,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardtide.sources import landing, sinks
@@ -67,6 +68,10 @@ def test_clearing_a_version_of_a_named_store(spark, sf0001):
     assert _rows(ingest.clear_price_version(spark, sf0001, 1, "named_ticks")) == _rows(kept)
     spark.sql("DROP TABLE named_ticks")
     assert os.path.exists(os.path.join(folder, "version=1"))
+    spark.sql("CREATE TABLE managed_ticks (price double, version int) USING parquet PARTITIONED BY (version)")
+    with pytest.raises(ValueError):
+        ingest.drop_version(spark, "managed_ticks", 1)
+    spark.sql("DROP TABLE managed_ticks")
 
 
 def test_merge_never_writes_over_a_stopped_snapshot(spark):
