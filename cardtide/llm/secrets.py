@@ -39,6 +39,8 @@ BACKOFF = 10
 # Mean log-likelihood ratio a character, in nats, from which a token counts as random.
 RATIO = 1.0
 
+# Matches whose places are summed together.
+BLOCK = 64
 SPANS = "array<struct<start:int,rank:int,kind:string,end:int,value:string>>"
 
 
@@ -46,19 +48,21 @@ def find_spans(text: str, kind: str, rank: int, pattern: str, group: int, least:
     """Matches of ``pattern`` in column ``text``, left to right, with their places in code points.
 
     The matches and the pieces between them, in turn, make up the text: their lengths
-    add up to the places.
+    add up to the places.  The running sums are built in blocks of ``BLOCK`` matches, then over
+    the blocks, since adding to an array copies it.
     """
     quoted = "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
     parts = f"struct(split({text}, {quoted}, -1) as p, regexp_extract_all({text}, {quoted}, 0) as m, regexp_extract_all({text}, {quoted}, {group}) as v)"
-    begin = "acc.at + length(x.p[i])"
+    add = lambda length: f"(acc, i) -> concat(acc, array(acc[size(acc) - 1] + {length}))"
+    block = f"sequence(b * {BLOCK}, least(b * {BLOCK} + {BLOCK}, size(x.m)) - 1)"
+    within = f"transform(sequence(0, int((size(x.m) - 1) div {BLOCK})), b -> aggregate({block}, array(0), {add('length(x.p[i]) + length(x.m[i])')}))"
+    before = f"aggregate(y, array(0), {add('i[size(i) - 1]')})"
+    begin = f"z[int(i div {BLOCK})] + y[int(i div {BLOCK})][i % {BLOCK}] + length(x.p[i])"
     span = f"named_struct('start', {begin}, 'rank', {rank}, 'kind', '{kind}', 'end', {begin} + length(x.m[i]), 'value', x.v[i])"
-    found = f"""transform(array({parts}), x -> aggregate(
-        sequence(0, size(x.m) - 1),
-        named_struct('at', 0, 'spans', cast(array() as {SPANS})),
-        (acc, i) -> named_struct('at', {begin} + length(x.m[i]),
-            'spans', if(length(x.v[i]) >= {least}, concat(acc.spans, array({span})), acc.spans)),
-        acc -> acc.spans))[0]"""
-    return F.expr(f"if({text} rlike {quoted}, {found}, cast(array() as {SPANS}))")
+    long_enough = f"filter(sequence(0, size(x.m) - 1), i -> length(x.v[i]) >= {least})"
+    # Each one-element array names a value for the lambda after it.
+    found = f"transform(array({parts}), x -> transform(array({within}), y -> transform(array({before}), z -> transform({long_enough}, i -> {span}))[0])[0])[0]"
+    return F.expr(f"if({text} rlike {quoted}, cast({found} as {SPANS}), cast(array() as {SPANS}))")
 
 
 def half_of(value: Column) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
 from corpus_pipeline import keep_known_languages
 from llm_texts import prose
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from cardtide.llm.contamination import drop_contaminated, find_contamination
 from cardtide.llm.languages import document_languages, fit_languages, predict_language
 from cardtide.llm.licenses import TEMPLATES, find_licenses
-from cardtide.llm.secrets import find_secrets
+from cardtide.llm.secrets import KINDS, TOKEN, find_secrets, find_spans
 
 
 def test_contamination_equals_window_search(spark, documents):
@@ -85,6 +86,20 @@ def test_secrets(documents):
     assert find_secrets(documents([])).count() == 0
 
 
+@pytest.mark.parametrize("kind", [*KINDS, "random"])
+def test_places_of_many_matches(spark, kind):
+    draw = random.Random(5)
+    # Made-up strings, some of them long enough to be taken for credentials.
+    word = lambda: draw.choice(["é𝄞", "a1" * draw.randint(5, 14), "token = x" + "y" * draw.randint(5, 20), "AKIA" + "B7" * draw.randint(5, 9)])
+    texts = ["", "é", *(" ".join(word() for _ in range(n)) for n in (1, 63, 64, 65, 129, 700))]
+    pattern, group, least = KINDS.get(kind, (TOKEN, 1, 0))
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    spans = find_spans("text", kind, 0, pattern, group, least)
+    got = {r.i: [(s.start, s.end, s.value) for s in r.spans] for r in rows.select("i", spans.alias("spans")).collect()}
+    for i, text in enumerate(texts):
+        assert got[i] == [(m.start(), m.end(), m[group]) for m in re.finditer(pattern, text) if len(m[group]) >= least]
+
+
 def test_ordinary_tokens_are_not_secrets(documents):
     # The token and the paths are made up for the test.
     token = "qZ7xP2vLk9TfW4sRb8NdY3mJh6Gc"
