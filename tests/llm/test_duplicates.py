@@ -132,3 +132,17 @@ def test_whole_passages_are_found_beside_texts_that_quote_parts(documents):
     assert found.keys() == expected.keys() | {500, 501}
     assert all(set(range(start, start + 60)) <= found[i] for i, start in expected.items())
     assert all(set(range(30, 90)) | set(range(130, 190)) <= found[i] for i in (500, 501))
+
+
+def test_passages_with_evenly_scattered_changes_are_found_beside_quotes(documents):
+    rows, pairs = [], set()
+    for i in range(0, 360, 6):
+        # Made up for the test: every twelfth word differs, and four more texts quote 30 words each.
+        words = prose(7000 + i, 90).split()
+        changed = [f"changed{k}" if k % 12 == i // 6 % 12 else word for k, word in enumerate(words)]
+        parts = [words, changed, *(words[start : start + 30] for start in (0, 20, 40, 60))]
+        rows += [(i + k, f"{prose(8000 + i + k, 60)} {' '.join(part)} {prose(9000 + i + k, 60)}") for k, part in enumerate(parts)]
+        pairs |= {i, i + 1}
+    found = {r.id for r in shared_passages(documents(rows)).collect()}
+    assert found <= pairs
+    assert len(found) >= 0.95 * len(pairs)
