@@ -191,14 +191,16 @@ def test_flagship_scan_is_pruned_and_filtered(spark, sf0001):
     assert scans
     for line in scans:
         assert "EqualTo(version,2)" in line and "IsNotNull(price)" in line
-    # Repeats are removed by a partial aggregation below the shuffle on the distinct-tick key.
+    # Repeats are removed by a partial aggregation below the shuffle of the series' buckets,
+    # and no shuffle sends single ticks.
     lines = plan.splitlines()
     dedupe = [
         i
         for i, line in enumerate(lines)
-        if "Exchange hashpartitioning(" in line and "ts_ms" in line and "price" in line and "_bucket" not in line
+        if "Exchange hashpartitioning(" in line and "_bucket" in line
     ]
-    assert dedupe and all("HashAggregate" in lines[i + 1] for i in dedupe)
+    assert dedupe and all("HashAggregate" in lines[i + 1] and "partial_collect_set" in lines[i + 1] for i in dedupe)
+    assert not [line for line in lines if "Exchange hashpartitioning(" in line and "ts_ms" in line]
     assert "Python" not in plan
     # Seasons are found by an equi-join on time buckets, never by comparing every pair.
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
