@@ -215,3 +215,11 @@ def test_volatility_by_hand(spark):
     got = {r["cardname"]: (r["twa"], r["volatility"]) for r in ts.season_volatility(ts.tick_segments(ticks), calendar).collect()}
     assert got["A"] == pytest.approx((6.2, 1.8330), abs=1e-4)
     assert got["B"] == (7.0, 0.0)
+
+
+
+def test_volatility_shuffles_each_pair_of_points_once(spark):
+    segs = ts.tick_segments(_ticks(spark, CASES))
+    out = ts.season_volatility(segs, _calendar(spark, [(1, 10, 20)]))
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert sum("Exchange hashpartitioning(" in line and "season" in line for line in plan.splitlines()) == 1
