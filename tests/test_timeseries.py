@@ -217,6 +217,16 @@ def test_volatility_by_hand(spark):
     assert got["B"] == (7.0, 0.0)
 
 
+def test_points_of_a_season_are_distinct_without_a_shuffle_of_ticks(spark):
+    # A tick on a boundary repeats the price before it, another changes it.
+    ticks = _ticks(spark, {"a": [(5, 1), (10, 1), (12, 2), (12, 2), (20, 3)]})
+    segs = ts.tick_segments(ticks)
+    want = [(10, 1.0), (12, 2.0), (20, 2.0), (20, 3.0)]
+    out = ts.bookended_series(segs, _calendar(spark, [(1, 10, 20)]))
+    assert sorted((r["ts_ms"] // DAY, r["price"]) for r in out.collect()) == want
+    twice = ts.bookended_series(segs, _calendar(spark, [(1, 10, 20), (1, 11, 20)]))
+    assert sorted((r["ts_ms"] // DAY, r["price"]) for r in twice.collect()) == sorted([*want, (11, 1.0)])
+
 
 def test_volatility_shuffles_each_pair_of_points_once(spark):
     segs = ts.tick_segments(_ticks(spark, CASES))
