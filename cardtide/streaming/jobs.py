@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardtide.functions.pages import url_key
 from cardtide.operators import ingest as ing
 from cardtide.operators import timeseries as ts
 from cardtide.operators.calendar import season_calendar
@@ -78,22 +77,25 @@ def streaming_season_twa(
 def streaming_tick_ingest(
     spark: SparkSession, tables_dir: str, version: int = 2, state_dir: str | None = None, stream: DataFrame | None = None
 ) -> DataFrame:
-    """The page ingest run continuously: a card's ticks are replaced when a later fetch of its page lands."""
+    """The page ingest run continuously: a card's ticks are replaced when a later fetch of its page lands.
+
+    Each page is parsed once, in the batch that brings it; the store keeps its series, not its text.
+    """
     base = _state_dir(spark, "stream-ingest", state_dir)
     src = stream if stream is not None else table_stream(spark, tables_dir, "price_pages", PRICE_PAGES)
-    pages = src.withColumn("page_key", url_key("url"))
     cards = Tables(spark, tables_dir).cards.cache()
 
     def recompute(rows: DataFrame) -> DataFrame:
         keys = ing.catalog_keys(cards)
         return (
-            ing.ingest_ticks(cards, ing.page_series(rows.drop("page_key")), version)
+            ing.ingest_ticks(cards, ing.latest_series(rows), version)
             .join(keys.select("cardname", "setname", "rarity", "page_key"), ["cardname", "setname", "rarity"])
         )
 
     try:
         maintain(
-            spark, pages, key_bucket(["page_key"]), f"{base}/store", f"{base}/result", recompute, f"{base}/checkpoint"
+            spark, src, key_bucket(["page_key"]), f"{base}/store", f"{base}/result", recompute, f"{base}/checkpoint",
+            reduce_batch=ing.fetched_series,
         )
     finally:
         cards.unpersist()

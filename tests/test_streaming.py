@@ -134,3 +134,9 @@ def test_a_stream_without_files_gives_an_empty_table(spark):
     stream = spark.readStream.schema(PRICE_TICKS).parquet(incoming)
     latest = jobs.streaming_latest_prices(spark, base, state_dir=os.path.join(base, "state"), stream=stream)
     assert latest.columns == ["cardname", "setname", "rarity", "ts_ms", "price"] and latest.isEmpty()
+
+
+def test_streamed_pages_are_kept_as_series(spark, sf0001):
+    state = tempfile.mkdtemp(prefix="cardtide-ingest-")
+    assert jobs.streaming_tick_ingest(spark, sf0001, state_dir=state).count() > 0
+    assert set(spark.read.parquet(os.path.join(state, "store")).columns) == {"page_key", "fetch", "pts", "bucket", "batch_id"}
