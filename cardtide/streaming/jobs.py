@@ -23,11 +23,15 @@ from cardtide.streaming.spans import SPAN_SUMMARY, in_spans, season_means, span_
 SERIES = "cardname string, setname string, rarity string"
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A file stream over ``<tables_dir>/<name>.parquet`` (a file or a folder of files)."""
+def table_stream(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
+    """A file stream over ``<tables_dir>/<name>.parquet`` (a file or a folder of files).
+
+    All files that have arrived since the last run are one batch, so what is stored is
+    brought up to date once, however many files the new rows come in.
+    """
     # As a pattern, the path may name a single file as well as a folder.
     path = f"{tables_dir.rstrip('/')}/{name[:-1]}[{name[-1]}].parquet"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return spark.readStream.schema(schema).parquet(path)
 
 
 def _state_dir(spark: SparkSession, name: str, state_dir: str | None) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -136,6 +137,22 @@ def test_a_stream_without_files_gives_an_empty_table(spark):
     assert latest.columns == ["cardname", "setname", "rarity", "ts_ms", "price"] and latest.isEmpty()
 
 
+def test_files_that_have_arrived_are_one_batch(spark):
+    base = _tables(spark)
+    state = os.path.join(base, "state")
+    for i, rows in enumerate(BATCHES):
+        _write(spark, os.path.join(base, "price_ticks.parquet"), f"part{i}.parquet", rows, PRICE_TICKS)
+    files = glob.glob(os.path.join(base, "price_ticks.parquet", "*", "*.parquet"))
+    folder = os.path.join(base, "landed")
+    os.makedirs(os.path.join(folder, "price_ticks.parquet"))
+    for i, file in enumerate(files):
+        shutil.copy(file, os.path.join(folder, "price_ticks.parquet", f"{i}.parquet"))
+    latest = jobs.streaming_latest_prices(spark, folder, state_dir=state)
+    assert sorted((r["cardname"], r["price"]) for r in latest.collect()) == [("a", 6.0), ("b", 3.0), ("b", 5.0)]
+    assert len(files) == 3 and os.listdir(os.path.join(state, "checkpoint", "commits")).count("0") == 1
+    assert "1" not in os.listdir(os.path.join(state, "checkpoint", "commits"))
+
+
 def test_streamed_pages_are_kept_as_series(spark, sf0001):
     state = tempfile.mkdtemp(prefix="cardtide-ingest-")
     assert jobs.streaming_tick_ingest(spark, sf0001, state_dir=state).count() > 0
