@@ -19,13 +19,11 @@ from pyspark.sql import functions as F
 
 from cardtide.operators import evaluation as ev
 from cardtide.operators.market import RARITY_PRIORS, distinct_values
-from cardtide.operators.models import TREES, gbt
+from cardtide.operators.models import ROWS_PER_TASK, TREES, gbt
 from cardtide.operators.pipeline import CardFeaturizer, PriceFromPrediction
 from cardtide.operators.stages import RmsleEvaluator
 
 BASELINE = "baseline"
-# Boosting runs many short jobs over the same rows; few tasks for a small table keep them short.
-ROWS_PER_TASK = 50_000
 
 
 class RarityMean(Estimator):

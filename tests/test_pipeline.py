@@ -98,3 +98,20 @@ def test_price_from_prediction(spark):
         spark.createDataFrame([(0.01,), (3.33,)], "prediction double")
     )
     assert sorted(r["y_pred"] for r in plain.collect()) == [0.1, 3.33]
+
+
+def test_trees_of_a_small_table_are_fitted_in_one_task(spark, monkeypatch):
+    from cardtide.operators import models
+
+    tasks = []
+
+    class Fit:
+        def fit(self, data):
+            tasks.append((data.rdd.getNumPartitions(), data.count()))
+
+    monkeypatch.setattr(models, "gbt", lambda trees: Fit())
+    rows = spark.range(100).repartition(20)
+    models.fit_trees(rows)
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 30)
+    models.fit_trees(rows)
+    assert tasks == [(1, 100), (4, 100)]
