@@ -11,12 +11,13 @@ import pytest
 from oracle import assert_same
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from cardtide.operators import own_models as own
 from cardtide.operators.calendar import legal_set_keys
 from cardtide.operators.catalog import landed_catalog
-from cardtide.operators.models import gbt
+from cardtide.operators.models import fit_trees, gbt, mean_labels
 from cardtide.operators.pipeline import price_pipeline
 from cardtide.operators.timeseries import prices_before
 from cardtide.plans import effects, valuation
@@ -139,3 +140,18 @@ def test_judged_picks_follow_the_prices(spark, sf001):
         assert r.outcome == outcome
         assert r.analyst_right == (None if outcome is None else (r.pick, outcome) in (("buy", "up"), ("sell", "down")))
         assert (r.y_pred is None) == (r.id is None)
+
+
+def test_trees_on_mean_labels_are_those_of_single_rows(spark):
+    rng = random.Random(8)
+    cards = {str(i): (float(i % 7), float(i % 5)) for i in range(60)}
+    rows = [(i, *x, x[0] * x[1] + rng.random()) for i, x in cards.items() for _ in range(rng.randrange(1, 9))]
+    features = VectorAssembler(inputCols=["a", "b"], outputCol="features")
+    single = features.transform(spark.createDataFrame(rows, "id string, a double, b double, label double"))
+    means = mean_labels(single, F.col("label"))
+    assert means.count() == len(cards)
+    weighted = single.select("id", "features").dropDuplicates(["id"]).join(means, "id")
+    expected, found = (
+        {r["id"]: r["prediction"] for r in fit_trees(data, trees=5).transform(weighted).collect()} for data in (single, weighted)
+    )
+    assert found == pytest.approx(expected)
