@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardtide.operators import market as mk
-from cardtide.operators.models import TREES, fit_trees
+from cardtide.operators.models import TREES, fit_trees, mean_labels
 from cardtide.operators.pipeline import CardFeaturizer
 
 
@@ -82,7 +82,7 @@ class MarketPriceEstimator(Estimator):
         featurizer._set(layoutJson=json.dumps({"scalars": layout.scalars, "map_keys": layout.map_keys}))
         power = mk.to_power(cards.select("id", "rarity", "twa"), scales).where("price_power > 0")
         vectors = featurizer.transform(attributes).select("id", "features")
-        train = vectors.join(power.select("id", F.log("price_power").alias("label")), "id").select("features", "label")
+        train = vectors.join(mean_labels(power, F.log("price_power")), "id").select("features", "label", "weight")
         model = fit_trees(train, self.trees)
         prices = MarketPrices(scalesJson=json.dumps(learned), setShare=(forecast or 0.0) / self.next_sets)
         return PipelineModel([featurizer, model, prices])
