@@ -10,7 +10,7 @@ from llm_texts import prose
 
 from cardtide.llm.exact_duplicates import bucket_directory, exact_duplicates
 from cardtide.llm.near_duplicates import dart_signatures, drop_near_duplicates, near_duplicate_classes
-from cardtide.llm.passages import chain, shared_passages
+from cardtide.llm.passages import chain, edit_distance, shared_passages
 
 
 def weighted_jaccard(a: str, b: str) -> float:
@@ -146,3 +146,10 @@ def test_passages_with_evenly_scattered_changes_are_found_beside_quotes(document
     found = {r.id for r in shared_passages(documents(rows)).collect()}
     assert found <= pairs
     assert len(found) >= 0.95 * len(pairs)
+
+
+def test_one_changed_word_is_one_edit_however_long_the_texts():
+    words = np.arange(200_000, dtype=np.uint64)
+    changed = words.copy()
+    changed[70_000] = 0
+    assert edit_distance(words, changed) == 1
