@@ -11,6 +11,7 @@ from cardtide.functions.cards import creature_columns
 from cardtide.functions.prices import epoch_ms_from_text, utc_year, valid_price
 from cardtide.operators import timeseries as ts
 from cardtide.operators.features import card_feature_table, creature_features
+from cardtide.operators.quantiles import exact_quantiles
 from cardtide.operators.ticks import clean_ticks
 from cardtide.plans.features import FEATURE_BASE_CTE
 from cardtide.plans.models import labelled
@@ -27,29 +28,21 @@ DISTINCT_RSD = 0.01
 def column_profile(spark: SparkSession, tables_dir: str, version: int = 2) -> DataFrame:
     """Count, mean, sample deviation, extremes and interpolated quartiles of stored prices per rarity.
 
-    ``percentile`` keeps one counter per distinct price, so it stays bounded by
-    the price grid however many ticks a rarity has.
+    Quartiles are exact; no task holds the prices of a whole rarity.
     """
     raw = Tables(spark, tables_dir).price_ticks.where(F.col("version") == F.lit(version))
     rows = raw.where(valid_price("price") & epoch_ms_from_text("timestamp").isNotNull()).distinct()
-    q = F.percentile("price", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return rows.groupBy("rarity").agg(
+    stats = rows.groupBy("rarity").agg(
         F.count(F.lit(1)).cast("bigint").alias("n"),
         F.avg("price").alias("mean"),
         F.stddev_samp("price").alias("std"),
         F.min("price").alias("min"),
-        q.alias("_q"),
         F.max("price").alias("max"),
-    ).select(
-        "rarity",
-        "n",
-        "mean",
-        F.when(F.col("n") >= 2, F.col("std")).alias("std"),
-        "min",
-        F.col("_q")[0].alias("q25"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q75"),
-        "max",
+    )
+    quartiles = exact_quantiles(rows, "rarity", "price", {"q25": 0.25, "median": 0.5, "q75": 0.75})
+    std = F.when(F.col("n") >= 2, F.col("std")).alias("std")
+    return stats.join(quartiles.withColumnRenamed("rarity", "_rarity"), F.col("rarity").eqNullSafe(F.col("_rarity"))).select(
+        "rarity", "n", "mean", std, "min", "q25", "median", "q75", "max"
     )
 
 
