@@ -7,7 +7,7 @@ import re
 from collections import Counter
 
 from cardtide.operators.ticks import validate_ticks
-from cardtide.sources.tables import PRICE_TICKS
+from cardtide.sources.tables import PRICE_TICKS, Tables
 
 
 def _brute_force(rows):
@@ -76,3 +76,9 @@ def test_validation_matches_brute_force(spark):
     assert got == want
     assert sum(got.values()) == len(rows)
     assert got[(_key(hot), "conflict")] == 1 and got[(_key(hot), "repeat")] == 1999
+
+
+def test_validation_shuffles_the_ticks_once(spark, sf0001):
+    tagged = validate_ticks(Tables(spark, sf0001).price_ticks)
+    plan = tagged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 1
