@@ -2,7 +2,8 @@
 
 A price model is an unfitted ``pyspark.ml`` estimator: it is fitted on catalog rows with a price
 column ``y``, and its model adds a price column ``y_pred``.  ``price_pipeline()`` gives such models.
-Models that take the cards' features ready-made, as a vector ``features``, are fitted faster.
+Models that take the cards' features ready-made, as a vector ``features``, are fitted faster, and
+``TreeModel``, boosted trees over that vector, is fitted on all folds side by side.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from cardtide.operators import evaluation as ev
 from cardtide.operators.market import RARITY_PRIORS, distinct_values
 from cardtide.operators.models import ROWS_PER_TASK, TREES, gbt
 from cardtide.operators.pipeline import CardFeaturizer, PriceFromPrediction
+from cardtide.operators.side_by_side import TreePrices, cross_priced
 from cardtide.operators.stages import RmsleEvaluator
 
 BASELINE = "baseline"
@@ -75,10 +77,27 @@ class PriceLabel(Transformer):
         return dataset.withColumn("label", F.log("y") if self.log else F.col("y"))
 
 
+class TreeModel(Estimator):
+    """Boosted trees over ``features``."""
+
+    def __init__(self, kind: TreePrices, trees: int = TREES) -> None:
+        super().__init__()
+        self.kind, self.trees = kind, trees
+
+    def _fit(self, dataset: DataFrame) -> Model:
+        log = self.kind.log
+        one = Pipeline(stages=[PriceLabel(log), gbt(trees=self.trees), PriceFromPrediction(logLabel=log, roundTenths=False)])
+        return (ByRarity(one) if self.kind.by_rarity else one).fit(dataset)
+
+
 def tree_models(trees: int = TREES) -> dict[str, Estimator]:
     """Boosted trees over ``features`` on the price and on its log, for all cards together and for each rarity."""
-    plain, log = (Pipeline(stages=[PriceLabel(x), gbt(trees=trees), PriceFromPrediction(logLabel=x, roundTenths=False)]) for x in (False, True))
-    return {"spot_gbt": plain, "spot_gbt_log": log, "spot_gbt_by_rarity": ByRarity(plain), "spot_gbt_by_rarity_log": ByRarity(log)}
+    return {
+        "spot_gbt": TreeModel(TreePrices(log=False, by_rarity=False), trees),
+        "spot_gbt_log": TreeModel(TreePrices(log=True, by_rarity=False), trees),
+        "spot_gbt_by_rarity": TreeModel(TreePrices(log=False, by_rarity=True), trees),
+        "spot_gbt_by_rarity_log": TreeModel(TreePrices(log=True, by_rarity=True), trees),
+    }
 
 
 def with_features(rows: DataFrame) -> DataFrame:
@@ -111,17 +130,23 @@ def compare_models(
     rows = labelled.withColumn("_fold", ev.fold_of(seed, k)).coalesce(1 + labelled.count() // ROWS_PER_TASK).cache()
     every = {BASELINE: RarityMean(), **models}
 
+    def priced(name: str, fold: int) -> DataFrame:
+        if isinstance(every[name], TreeModel):
+            return trees[name]().where(F.col("fold") == fold)
+        model = every[name].fit(rows.where(F.col("_fold") != fold).drop("_fold"))
+        return model.transform(rows.where(F.col("_fold") == fold).drop("_fold"))
+
     def run(task: tuple[str, int]) -> Score:
-        name, fold = task
         try:
-            model = every[name].fit(rows.where(F.col("_fold") != fold).drop("_fold"))
-            return Score(float(metric.evaluate(model.transform(rows.where(F.col("_fold") == fold).drop("_fold")))), None)
+            return Score(float(metric.evaluate(priced(*task))), None)
         except Exception as failure:
             return Score(None, "".join(traceback.format_exception_only(type(failure), failure)).strip())
 
     try:
         folds = distinct_values(rows, "_fold")
         tasks = [(name, fold) for name in every for fold in folds]
+        together = {name: (model.kind, model.trees) for name, model in models.items() if isinstance(model, TreeModel)}
+        trees = cross_priced(rows.drop("fold").withColumnRenamed("_fold", "fold"), together, k)
         with ThreadPoolExecutor(max_workers=threads) as pool:
             done = dict(zip(tasks, pool.map(run, tasks), strict=True))
     finally:
